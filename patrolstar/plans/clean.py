@@ -39,7 +39,7 @@ TRACE_COLUMNS = ["payload_id", "raw"]
 def _with_source(staged_csv: DataFrame, parsed_api: DataFrame, columns: list[str]) -> DataFrame:
     """Stack CSV and API rows; `payload_id` is NULL for CSV rows and `raw`
     keeps the input text as JSON for the quarantine."""
-    raw = F.to_json(F.struct(*[F.col(c) for c in columns]))
+    raw = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
     csv = staged_csv.select("*", F.lit(None).cast("bigint").alias("payload_id"), raw.alias("raw"))
     api = parsed_api.drop("record_no").select("*", raw.alias("raw"))
     return csv.unionByName(api)

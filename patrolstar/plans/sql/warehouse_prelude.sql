@@ -86,6 +86,7 @@ crime_src AS (
   SELECT * EXCLUDE (arrived_at, record_no) FROM api_crime),
 crime_trim AS (
   SELECT delivery_id, payload_id, delivery_month, release,
+    to_json(struct_pack("crime_id" := "crime_id", "month" := "month", "reported_by" := "reported_by", "falls_within" := "falls_within", "longitude" := "longitude", "latitude" := "latitude", "location" := "location", "lsoa_code" := "lsoa_code", "lsoa_name" := "lsoa_name", "crime_type" := "crime_type", "last_outcome_category" := "last_outcome_category", "context" := "context")) AS raw,
     nullif(trim(crime_id, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '') AS crime_id,
     nullif(trim(month, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '') AS month,
     nullif(trim(reported_by, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '') AS reported_by,
@@ -113,7 +114,7 @@ clean_crime AS (
     CASE WHEN coords_ok THEN CAST(CAST(longitude AS DECIMAL(38,18)) AS DECIMAL(9,6)) END AS longitude,
     CASE WHEN coords_ok THEN CAST(CAST(latitude AS DECIMAL(38,18)) AS DECIMAL(9,6)) END AS latitude,
     location, lsoa_code, lsoa_name, crime_type, last_outcome_category, context,
-    delivery_force, delivery_month, release, payload_id
+    delivery_force, delivery_month, release, payload_id, raw
   FROM crime_typed),
 clean_crime_r AS (
   SELECT *, CASE WHEN month IS NULL THEN 'bad_month' WHEN force_name IS NULL THEN 'no_force'
@@ -125,6 +126,7 @@ stop_src AS (
   SELECT * EXCLUDE (arrived_at, record_no) FROM api_stops),
 stop_trim AS (
   SELECT delivery_id, payload_id, delivery_month, release,
+    to_json(struct_pack("type" := "type", "date" := "date", "part_of_a_policing_operation" := "part_of_a_policing_operation", "policing_operation" := "policing_operation", "latitude" := "latitude", "longitude" := "longitude", "gender" := "gender", "age_range" := "age_range", "self_defined_ethnicity" := "self_defined_ethnicity", "officer_defined_ethnicity" := "officer_defined_ethnicity", "legislation" := "legislation", "object_of_search" := "object_of_search", "outcome" := "outcome", "outcome_linked_to_object_of_search" := "outcome_linked_to_object_of_search", "removal_of_more_than_outer_clothing" := "removal_of_more_than_outer_clothing")) AS raw,
     nullif(trim(type, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '') AS type,
     nullif(trim(date, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '') AS date,
     nullif(trim(part_of_a_policing_operation, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), '') AS part_of_a_policing_operation,
@@ -159,7 +161,7 @@ clean_stops AS (
     gender, age_range, self_defined_ethnicity, officer_defined_ethnicity, legislation, object_of_search, outcome,
     CASE lower(outcome_linked_to_object_of_search) WHEN 'true' THEN true WHEN 'false' THEN false END AS outcome_linked_to_object_of_search,
     CASE lower(removal_of_more_than_outer_clothing) WHEN 'true' THEN true WHEN 'false' THEN false END AS removal_of_more_than_outer_clothing,
-    delivery_force AS force_name, delivery_month, release, payload_id
+    delivery_force AS force_name, delivery_month, release, payload_id, raw
   FROM stop_typed),
 clean_stops_r AS (
   SELECT *, CASE WHEN date IS NULL THEN 'bad_date' WHEN force_name IS NULL THEN 'no_force' END AS reject_reason
@@ -171,7 +173,7 @@ current_deliveries AS (
   FROM (SELECT *, release = max(release) OVER (PARTITION BY feed, force_name, month) AS is_top FROM deliveries)
   GROUP BY feed, force_name, month),
 current_crime_rows AS (
-  SELECT c.* EXCLUDE (reject_reason, payload_id),
+  SELECT c.* EXCLUDE (reject_reason, payload_id, raw),
     md5(concat_ws(chr(31), coalesce(c.crime_id, ''), coalesce(strftime(c.month, '%Y-%m-%d'), ''),
       coalesce(c.reported_by, ''), coalesce(c.falls_within, ''), coalesce(CAST(c.longitude AS VARCHAR), ''),
       coalesce(CAST(c.latitude AS VARCHAR), ''), coalesce(c.location, ''), coalesce(c.lsoa_code, ''),
@@ -189,7 +191,7 @@ latest_crimes AS (
     fp || '-' || CAST(row_number() OVER (PARTITION BY fp ORDER BY delivery_id) AS VARCHAR) AS crime_id
   FROM current_crime_rows WHERE crime_id IS NULL),
 current_stop_rows AS (
-  SELECT s.* EXCLUDE (reject_reason, payload_id),
+  SELECT s.* EXCLUDE (reject_reason, payload_id, raw),
     md5(concat_ws(chr(31), coalesce(s.type, ''), coalesce(strftime(s.date, '%Y-%m-%d %H:%M:%S'), ''),
       coalesce(CAST(s.part_of_a_policing_operation AS VARCHAR), ''), coalesce(s.policing_operation, ''),
       coalesce(CAST(s.latitude AS VARCHAR), ''), coalesce(CAST(s.longitude AS VARCHAR), ''),

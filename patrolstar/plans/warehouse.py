@@ -17,8 +17,10 @@ lazily from the landing tables, persisted in memory and on local disk.
 
 from __future__ import annotations
 
+import hashlib
 import json
-from functools import reduce
+from functools import lru_cache, reduce
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -211,12 +213,26 @@ def lazy_warehouse(landing: Landing, max_m: float = 250.0) -> Warehouse:
     return wh
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of the library's own source, so a changed pipeline never
+    reuses a store built by an older one."""
+    root = Path(__file__).resolve().parents[1]
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in {".py", ".sql"}:
+            h.update(path.relative_to(root).as_posix().encode())
+            h.update(path.read_bytes())
+    return h.hexdigest()[:12]
+
+
 def manifest_fingerprint(landing: Landing) -> str:
-    """Cheap fingerprint of a landing zone: its manifest's size and extremes."""
+    """Cheap fingerprint of a landing zone (its manifest's size, extremes
+    and file list checksum) and of the code that builds it."""
     row = landing.deliveries.agg(
         F.count(F.lit(1)), F.max("delivery_id"), F.max("arrived_at"),
         F.sum(F.crc32(F.concat_ws("|", "file_name", "release")))).first()
-    return digest(landing.source, *row)
+    return digest(landing.source, code_fingerprint(), *row)
 
 
 _OPEN: dict[tuple[str, str], Warehouse] = {}
