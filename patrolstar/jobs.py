@@ -13,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
 from patrolstar.operators import releases
 from patrolstar.plans import analytics, audit, quality, reports, stops
 from patrolstar.plans.clean import CLEAN_CRIME_COLUMNS, CLEAN_STOP_COLUMNS
 from patrolstar.plans.current import CURRENT_STOP_COLUMNS, LATEST_CRIME_COLUMNS
 from patrolstar.plans.prepare import Prepared
-from patrolstar.plans.warehouse import Warehouse, open_warehouse, star_row_counts
+from patrolstar.plans.marts import publish_marts as write_marts
+from patrolstar.plans.refresh import RefreshStore, refresh_all
+from patrolstar.plans.staging_store import store_staging as append_staging
+from patrolstar.plans.warehouse import Warehouse, code_fingerprint, open_warehouse
+from patrolstar.session import digest, scratch_path
 from patrolstar.schemas import STAR_TABLES
 from patrolstar.sources import staging
 from patrolstar.sources.landing import read_landing
@@ -66,7 +72,7 @@ def quarantine_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     if wh.root:
         return spark.read.parquet(f"{wh.root}/quarantine")
-    return wh.prepared.quarantine
+    return wh.prepared.quarantine.select("feed", "delivery_id", "payload_id", "reason", "raw")
 
 
 def current_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,9 +124,10 @@ fact_stop_search = _table("fact_stop_search")
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole load; one row per stored table with its row count."""
     wh = _wh(spark, source_dir)
-    counts = star_row_counts(spark, wh.root) if wh.root else None
-    if counts is None:
-        counts = {name: wh[name].count() for name in STAR_TABLES}
+    counts = dict(wh.sizes)
+    for name in STAR_TABLES:
+        if name not in counts:
+            counts[name] = wh[name].count()
     rows = [(name, int(counts[name])) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -216,28 +223,60 @@ def operation_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
     return stops.operation_effectiveness(wh.current_stops, wh.landing.outcome_rules)
 
 
+# ------------------------------------------------------------ stores
+
+def _folder(spark: SparkSession, kind: str, *key: object) -> str:
+    path = scratch_path(spark, kind, digest(*key))
+    if path is None:
+        raise ValueError("this job keeps state; set spark.checkpoint.dir to a shared folder")
+    return path
+
+
+def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the dashboard marts beside the stored star; rows per mart."""
+    wh = _wh(spark, source_dir)
+    folder = f"{wh.root}/marts" if wh.root else _folder(spark, "marts", source_dir, uuid.uuid4())
+    return write_marts(spark, wh.tables, folder)
+
+
+def store_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append every not-yet-stored delivery to the staging store of this
+    landing zone; rows per stored release."""
+    landing = read_landing(spark, source_dir)
+    folder = _folder(spark, "staging", landing.source, code_fingerprint())
+    return append_staging(spark, landing, folder)
+
+
+def refresh_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every delivery, in arrival order, to a new empty store through
+    incremental refreshes; final rows per fact partition."""
+    landing = read_landing(spark, source_dir)
+    store = RefreshStore(spark, _folder(spark, "refresh", landing.source, uuid.uuid4()))
+    return refresh_all(spark, landing, store)
+
+
 # ------------------------------------------------------------ audits
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _prepared(spark, source_dir)
+    p = _wh(spark, source_dir).prepared
     return audit.delivery_audit(p.landing.deliveries, p.status, p.clean_crime, p.clean_stops,
                                 p.bad_pages)
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
-    p = _prepared(spark, source_dir)
+    p = wh.prepared
     return audit.reconcile_counts(p.status, p.clean_crime, p.clean_stops,
                                   wh["fact_crime_incident"], wh["fact_stop_search"])
 
 
 def crime_outcome_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _prepared(spark, source_dir)
+    p = _wh(spark, source_dir).prepared
     return audit.crime_outcome_transitions(p.landing.deliveries, p.clean_crime)
 
 
 def release_revision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _prepared(spark, source_dir)
+    p = _wh(spark, source_dir).prepared
     return audit.release_revision_summary(p.landing.deliveries, p.clean_crime)
 
 
@@ -253,5 +292,6 @@ def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit",
     "quality", "reports", "stops", "staging", "Prepared", "Warehouse", "open_warehouse",
-    "star_row_counts", "read_landing", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
+    "read_landing", "uuid", "write_marts", "RefreshStore", "refresh_all", "append_staging",
+    "code_fingerprint", "digest", "scratch_path", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
     "CLEAN_STOP_COLUMNS", "CURRENT_STOP_COLUMNS", "LATEST_CRIME_COLUMNS"}]

@@ -2,17 +2,20 @@
 
 Parquet tables do not enforce primary keys, foreign keys or NOT NULL, so
 each declared constraint is a query returning (table_name, rule,
-violations), one row per rule with zeros included.  Each check scans a
-table once with conditional counts; foreign keys are anti-joins.
+violations), one row per rule with zeros included.  Each table is scanned
+once for all of its primary-key, NOT NULL and domain rules; each fact is
+scanned once for all of its foreign keys, with every dimension's key set
+joined as a lookup (broadcast when its size allows).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patrolstar.operators.joins import broadcast_if_small
 from patrolstar.schemas import STAR_TABLES, key_column
 
 FOREIGN_KEYS = {
@@ -54,80 +57,88 @@ MAX_LENGTHS = {
     "fact_stop_search": {"stop_id": 50},
 }
 
+DECIMAL_COLUMNS = {"dim_location": ["latitude", "longitude"]}
+
 # Rules whose declared limit the feeds are known to exceed by design: the
 # crime feed's identifiers are 64 characters and are never truncated.
 OVERRIDDEN_RULES = {("fact_crime_incident", "max_length:crime_id:50")}
 
-_RESULT = "table_name string, rule string, violations bigint"
 
+def _rules_of(table: str) -> list[tuple[str, Column]]:
+    """(rule, violation count) pairs of one table, except foreign keys."""
+    key = key_column(table)
+    rules = [("primary_key",
+              F.count_if(F.col(key).isNull()) + F.count(key) - F.count_distinct(key))]
+    rules += [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in NOT_NULL.get(table, [])]
+    rules += [(f"max_length:{c}:{n}", F.count_if(F.char_length(c) > n))
+              for c, n in MAX_LENGTHS.get(table, {}).items()]
+    rules += [(f"decimal_9_6:{c}",
+               F.count_if(F.col(c).isNotNull() & F.col(c).try_cast("decimal(9,6)").isNull()))
+              for c in DECIMAL_COLUMNS.get(table, [])]
+    return rules
+
+
+def _as_rows(table: str, agg: DataFrame, names: list[str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(f"r{i}").cast("bigint").alias("violations"))
+                      for i, n in enumerate(names)])
+    return agg.select(F.explode(pairs).alias("x")).select(
+        F.lit(table).alias("table_name"), "x.rule", "x.violations")
 
-def _rows(spark, rows: list[DataFrame]) -> DataFrame:
-    if not rows:
-        return spark.createDataFrame([], _RESULT)
-    return reduce(DataFrame.unionByName, rows)
+
+def table_rules(star: dict[str, DataFrame]) -> DataFrame:
+    """Primary-key, NOT NULL and domain rules of all ten tables, one scan
+    per table."""
+    parts = []
+    for table in STAR_TABLES:
+        rules = _rules_of(table)
+        agg = star[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
+        parts.append(_as_rows(table, agg, [r for r, _ in rules]))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _one_table(table: str, df: DataFrame, exprs: list[tuple[str, F.Column]]) -> DataFrame:
-    """Evaluate several counting rules over one scan of `df`."""
-    agg = df.agg(*[e.alias(f"r{i}") for i, (_, e) in enumerate(exprs)]).select(
-        F.explode(F.array(*[
-            F.struct(F.lit(rule).alias("rule"), F.col(f"r{i}").cast("bigint").alias("violations"))
-            for i, (rule, _) in enumerate(exprs)])).alias("x"))
-    return agg.select(F.lit(table).alias("table_name"), "x.rule", "x.violations")
+def _select_rules(star: dict[str, DataFrame], prefix: str) -> DataFrame:
+    return table_rules(star).where(F.col("rule").startswith(prefix))
 
 
 def check_primary_keys(star: dict[str, DataFrame]) -> DataFrame:
     """NULL keys plus surplus duplicates, per table."""
-    out = []
-    for table in STAR_TABLES:
-        key = key_column(table)
-        df = star[table]
-        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        violations = counts.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))
-                             .otherwise(F.col("n") - 1)), F.lit(0)).cast("bigint")
-            .alias("violations"))
-        out.append(violations.select(F.lit(table).alias("table_name"),
-                                     F.lit("primary_key").alias("rule"), "violations"))
-    return _rows(None, out)
-
-
-def check_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose non-NULL key matches no dimension row."""
-    out = []
-    for fact, refs in FOREIGN_KEYS.items():
-        for col, dim in refs.items():
-            keys = star[dim].select(F.col(key_column(dim)).alias(col))
-            orphans = (star[fact].select(col).where(F.col(col).isNotNull())
-                       .join(keys, col, "left_anti"))
-            out.append(orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-                       .select(F.lit(fact).alias("table_name"),
-                               F.lit(f"fk:{col}").alias("rule"), "violations"))
-    return _rows(None, out)
+    return _select_rules(star, "primary_key")
 
 
 def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
     """NULLs in required columns, one row per column."""
-    out = []
-    for table, cols in NOT_NULL.items():
-        exprs = [(f"not_null:{c}", F.count_if(F.col(c).isNull())) for c in cols]
-        out.append(_one_table(table, star[table], exprs))
-    return _rows(None, out)
+    return _select_rules(star, "not_null:")
 
 
 def check_domains(star: dict[str, DataFrame]) -> DataFrame:
     """Text longer than its declared length, and coordinates outside
     decimal(9,6), one row per rule."""
-    out = []
-    for table, limits in MAX_LENGTHS.items():
-        exprs = [(f"max_length:{c}:{n}", F.count_if(F.char_length(c) > n))
-                 for c, n in limits.items()]
-        if table == "dim_location":
-            for c in ["latitude", "longitude"]:
-                bad = F.col(c).isNotNull() & F.col(c).try_cast("decimal(9,6)").isNull()
-                exprs.append((f"decimal_9_6:{c}", F.count_if(bad)))
-        out.append(_one_table(table, star[table], exprs))
-    return _rows(None, out)
+    parts = [_select_rules(star, "max_length:"), _select_rules(star, "decimal_9_6:")]
+    return parts[0].unionByName(parts[1])
+
+
+def check_foreign_keys(star: dict[str, DataFrame],
+                       sizes: dict[str, int] | None = None) -> DataFrame:
+    """Fact rows whose non-NULL key matches no dimension row; one scan per fact."""
+    sizes = sizes or {}
+    parts = []
+    for fact, refs in FOREIGN_KEYS.items():
+        df = star[fact].select(*refs)
+        names = []
+        for i, (col, dim) in enumerate(refs.items()):
+            keys = star[dim].select(F.col(key_column(dim)).alias(col)).distinct().withColumn(
+                f"__hit{i}", F.lit(True))
+            df = df.join(broadcast_if_small(keys, known_rows=sizes.get(dim)), col, "left")
+            names.append(f"fk:{col}")
+        agg = df.agg(*[F.count_if(F.col(c).isNotNull() & F.col(f"__hit{i}").isNull()).alias(f"r{i}")
+                       for i, c in enumerate(refs)])
+        parts.append(_as_rows(fact, agg, names))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def all_checks(star: dict[str, DataFrame], sizes: dict[str, int] | None = None) -> DataFrame:
+    """Every rule of the four checks in one table."""
+    return table_rules(star).unionByName(check_foreign_keys(star, sizes))
 
 
 def blocking_violations(checks: DataFrame) -> DataFrame:

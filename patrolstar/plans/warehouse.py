@@ -1,16 +1,25 @@
 """Building, storing and opening the warehouse.
 
-`build_star` runs the whole load over a landing zone: staging, payload
-parsing, cleaning, release selection, stop IDs and areas, the eight
-dimensions and both facts.  It writes every table as Parquet (facts
-partitioned by year_month and force), writes the quarantine, runs the four
-constraint checks, and only then marks the store complete and registers the
-tables as views.  Intermediate results are written to the store as well,
-which cuts the lineage between stages and lets a lost executor recompute
-only its own stage.
-
-`open_warehouse` returns the stored tables of a landing zone, building them
-first when the store is missing.  The store lives under the cluster's
+`build_star` runs the whole load over a landing zone:
+
+1. staging: every delivery's rows are staged, parsed and cleaned once and
+   written as Parquet (rejected rows included, with their reason);
+2. current records: the crimes of the current releases (one per ID) and
+   the current stops with their IDs, written once;
+3. stop areas, then the eight dimensions, each written and counted;
+4. both facts, partitioned by year_month and force;
+5. the quarantine of rejected rows and unreadable pages;
+6. the four constraint checks; a blocking violation stops the build before
+   it is marked complete.
+
+Each stage reads the previous one's written output, which cuts lineage: a
+lost executor recomputes only its own stage.  Every build writes into its
+own folder and is published by a completion marker written last, so
+concurrent builders never overwrite each other and readers only ever see
+complete builds.
+
+`open_warehouse` returns the stored tables of a landing zone, building
+them first when no complete build exists.  Stores live under the cluster's
 checkpoint folder (`spark.checkpoint.dir`); without one, the same plans run
 lazily from the landing tables, persisted in memory and on local disk.
 """
@@ -19,7 +28,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from functools import lru_cache, reduce
+import uuid
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark import StorageLevel
@@ -27,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from patrolstar.plans import clean as clean_plans
 from patrolstar.plans import quality, star
 from patrolstar.plans.prepare import Prepared
 from patrolstar.schemas import DIMENSIONS, FACTS, STAR_SCHEMAS, STAR_TABLES
@@ -45,12 +56,13 @@ class Warehouse:
 
     def __init__(self, landing: Landing, tables: dict[str, DataFrame],
                  work: dict[str, DataFrame], prepared: Prepared,
-                 root: str | None = None):
+                 root: str | None = None, sizes: dict[str, int] | None = None):
         self.landing = landing
         self.tables = tables
         self.work = work
         self.prepared = prepared
         self.root = root
+        self.sizes = sizes or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -72,7 +84,8 @@ class Warehouse:
             df.createOrReplaceTempView(name)
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
+def conform(df: DataFrame, table: str) -> DataFrame:
+    """Columns of a star table in declared order and types."""
     schema = STAR_SCHEMAS[table]
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -84,114 +97,124 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
-def _read_fact(spark: SparkSession, path: str, table: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return _conform(df, table)
+def _stored(spark: SparkSession, df: DataFrame, path: str,
+            partition_by: list[str] | None = None) -> DataFrame:
+    """Write `df` and return the written table."""
+    _write(df, path, partition_by)
+    return spark.read.parquet(path)
 
 
-def _plan_tables(prepared: Prepared, work: dict[str, DataFrame],
-                 dims: dict[str, DataFrame] | None = None,
-                 sizes: dict[str, int] | None = None) -> dict[str, DataFrame]:
-    rules = prepared.landing.outcome_rules
-    if dims is None:
-        dims = star.build_dimensions(work["latest_crimes"], work["current_stops"],
-                                     work["stop_areas"], rules)
-    facts = {
-        "fact_crime_incident": star.fact_crime_incident(work["latest_crimes"], dims, sizes),
-        "fact_stop_search": star.fact_stop_search(work["current_stops"], work["stop_areas"],
-                                                  dims, sizes),
-    }
-    return {**dims, **facts}
+def write_facts(fact: DataFrame, name: str, path: str) -> None:
+    """A fact table partitioned by year_month (yyyyMM of the date key, a
+    storage-only column) and force.  The rebalance lets adaptive execution
+    split a dominant partition and merge small ones before writing."""
+    out = conform(fact, name).withColumn("year_month", F.floor(F.col("date_key") / 100).cast("int"))
+    out = out.hint("rebalance", "year_month", "police_force_key")
+    _write(out, path, ["year_month", "police_force_key"])
+
+
+def read_fact(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return conform(spark.read.parquet(path), table)
+
+
+def _with_stored(prepared: Prepared, **frames: DataFrame) -> Prepared:
+    """A Prepared whose named intermediate tables are replaced by stored ones."""
+    for name, df in frames.items():
+        prepared.__dict__[name] = df
+    return prepared
 
 
 def build_star(spark: SparkSession, landing: Landing, root: str,
                max_m: float = 250.0) -> Warehouse:
-    """Run the whole load into `root` and return the stored warehouse.
+    """Run the whole load into a new build under `root`.
 
-    Raises ConstraintViolation (before marking the store complete) when a
+    Raises ConstraintViolation, before the build is marked complete, when a
     blocking check fails.
     """
+    build_id = uuid.uuid4().hex[:12]
+    base = f"{root}/builds/{build_id}"
     prepared = Prepared(landing, max_m)
-    # 1. Current records, written once and read back: dimensions and facts
-    #    both scan them.
-    sources = {"latest_crimes": prepared.latest_crimes,
-               "current_stops": prepared.current_stops}
-    for name, df in sources.items():
-        _write(df, f"{root}/work/{name}")
-    work = {name: spark.read.parquet(f"{root}/work/{name}") for name in sources}
-    prepared_stored = Prepared(landing, max_m)
-    prepared_stored.__dict__["latest_crimes"] = work["latest_crimes"]
-    prepared_stored.__dict__["current_stops"] = work["current_stops"]
-    _write(prepared_stored.stop_areas, f"{root}/work/stop_areas")
-    work["stop_areas"] = spark.read.parquet(f"{root}/work/stop_areas")
-    # 2. Dimensions, written and counted so that fact lookups know their size.
+    # 1. Staging, cleaned once.
+    staged_crime = _stored(spark, prepared.clean_crime, f"{base}/staging/crime")
+    staged_stops = _stored(spark, prepared.clean_stops, f"{base}/staging/stops")
+    bad = _stored(spark, prepared.bad_pages, f"{base}/staging/bad_pages")
+    prepared = _with_stored(Prepared(landing, max_m), clean_crime=staged_crime,
+                            clean_stops=staged_stops, bad_pages=bad)
+    # 2. Current records.
+    work = {"latest_crimes": _stored(spark, prepared.latest_crimes, f"{base}/work/latest_crimes"),
+            "current_stops": _stored(spark, prepared.current_stops, f"{base}/work/current_stops")}
+    prepared = _with_stored(prepared, **work)
+    # 3. Stop areas and dimensions.
+    work["stop_areas"] = _stored(spark, prepared.stop_areas, f"{base}/work/stop_areas")
+    prepared = _with_stored(prepared, stop_areas=work["stop_areas"])
     dims_plan = star.build_dimensions(work["latest_crimes"], work["current_stops"],
                                       work["stop_areas"], landing.outcome_rules)
     dims, sizes = {}, {}
     for name in DIMENSIONS:
-        _write(_conform(dims_plan[name], name), f"{root}/star/{name}")
-        dims[name] = spark.read.parquet(f"{root}/star/{name}")
+        dims[name] = _stored(spark, conform(dims_plan[name], name), f"{base}/star/{name}")
         sizes[name] = dims[name].count()
-    # 3. Facts, partitioned by month and force; a rebalance lets adaptive
-    #    execution split a dominant partition and merge small ones.
-    tables = _plan_tables(prepared_stored, work, dims, sizes)
-    for name in FACTS:
-        # year_month (yyyyMM of the date key) is a storage-only column.
-        fact = _conform(tables[name], name).withColumn(
-            "year_month", F.floor(F.col("date_key") / 100).cast("int"))
-        fact = fact.hint("rebalance", "year_month", "police_force_key")
-        _write(fact, f"{root}/star/{name}", ["year_month", "police_force_key"])
-    stored = {name: dims[name] for name in DIMENSIONS}
+    # 4. Facts.
+    facts = {
+        "fact_crime_incident": star.fact_crime_incident(work["latest_crimes"], dims, sizes),
+        "fact_stop_search": star.fact_stop_search(work["current_stops"], work["stop_areas"],
+                                                  dims, sizes),
+    }
+    stored = dict(dims)
     for name in FACTS:
-        stored[name] = _read_fact(spark, f"{root}/star/{name}", name)
-    # 4. Quarantine of every rejected row and unreadable page.
-    _write(prepared.quarantine, f"{root}/quarantine")
-    # 5. Constraint checks gate publishing.
-    checks = run_checks(stored)
-    _write(checks, f"{root}/checks")
-    blocking = quality.blocking_violations(spark.read.parquet(f"{root}/checks")).collect()
+        write_facts(facts[name], name, f"{base}/star/{name}")
+        stored[name] = read_fact(spark, f"{base}/star/{name}", name)
+    # 5. Quarantine, from the stored staging tables.
+    _write(clean_plans.quarantine_rejects(staged_crime, staged_stops, bad), f"{base}/quarantine")
+    # 6. Checks gate publishing.
+    checks = _stored(spark, quality.all_checks(stored, sizes), f"{base}/checks")
+    blocking = quality.blocking_violations(checks).collect()
     if blocking:
         raise ConstraintViolation(
             "; ".join(f"{r.table_name} {r.rule}: {r.violations}" for r in blocking))
-    counts = {name: (sizes[name] if name in sizes else stored[name].count())
-              for name in STAR_TABLES}
-    spark.createDataFrame([(json.dumps(counts),)], "counts string").coalesce(1) \
-        .write.mode("overwrite").text(f"{root}/_complete")
-    wh = Warehouse(landing, stored, work, prepared_stored, root)
+    for name in FACTS:
+        sizes[name] = stored[name].count()
+    marker = json.dumps({"build": build_id, "counts": sizes})
+    spark.createDataFrame([(marker,)], "marker string").coalesce(1).write.mode("overwrite") \
+        .text(f"{root}/_complete/{build_id}")
+    wh = Warehouse(landing, stored, work, prepared, base, sizes)
     wh.register_views()
     return wh
 
 
-def run_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """All four constraint checks in one table."""
-    parts = [quality.check_primary_keys(tables), quality.check_foreign_keys(tables),
-             quality.check_not_null(tables), quality.check_domains(tables)]
-    return reduce(DataFrame.unionByName, parts)
+def completed_build(spark: SparkSession, root: str) -> dict | None:
+    """The newest complete build under `root` ({'build', 'counts'}), or None."""
+    try:
+        rows = spark.read.text(f"{root}/_complete/*").collect()
+    except AnalysisException:
+        return None
+    markers = [json.loads(r[0]) for r in rows if r[0]]
+    return max(markers, key=lambda m: m["build"]) if markers else None
 
 
-def star_row_counts(spark: SparkSession, root: str) -> dict[str, int] | None:
-    """Row counts recorded when the store was completed, or None."""
+def star_row_counts(spark: SparkSession, base: str) -> dict[str, int] | None:
+    """Row counts of the build stored at `base`, if it completed."""
+    root, _, build_id = base.rstrip("/").rpartition("/builds/")
     try:
-        rows = spark.read.text(f"{root}/_complete").collect()
+        rows = spark.read.text(f"{root}/_complete/{build_id}").collect()
     except AnalysisException:
         return None
-    return json.loads(rows[0][0]) if rows else None
+    return json.loads(rows[0][0])["counts"] if rows else None
 
 
-def load_star(spark: SparkSession, landing: Landing, root: str,
-              max_m: float = 250.0) -> Warehouse:
-    """Open a completed store."""
-    tables = {}
-    for name in DIMENSIONS:
-        tables[name] = spark.read.parquet(f"{root}/star/{name}")
+def load_star(spark: SparkSession, landing: Landing, root: str, build_id: str,
+              counts: dict[str, int] | None = None, max_m: float = 250.0) -> Warehouse:
+    """Open a completed build."""
+    base = f"{root}/builds/{build_id}"
+    tables = {name: spark.read.parquet(f"{base}/star/{name}") for name in DIMENSIONS}
     for name in FACTS:
-        tables[name] = _read_fact(spark, f"{root}/star/{name}", name)
-    work = {name: spark.read.parquet(f"{root}/work/{name}") for name in WORK_TABLES}
-    prepared = Prepared(landing, max_m)
-    prepared.__dict__["latest_crimes"] = work["latest_crimes"]
-    prepared.__dict__["current_stops"] = work["current_stops"]
-    prepared.__dict__["stop_areas"] = work["stop_areas"]
-    wh = Warehouse(landing, tables, work, prepared, root)
+        tables[name] = read_fact(spark, f"{base}/star/{name}", name)
+    work = {name: spark.read.parquet(f"{base}/work/{name}") for name in WORK_TABLES}
+    prepared = _with_stored(
+        Prepared(landing, max_m), **work,
+        clean_crime=spark.read.parquet(f"{base}/staging/crime"),
+        clean_stops=spark.read.parquet(f"{base}/staging/stops"),
+        bad_pages=spark.read.parquet(f"{base}/staging/bad_pages"))
+    wh = Warehouse(landing, tables, work, prepared, base, counts)
     wh.register_views()
     return wh
 
@@ -200,14 +223,21 @@ def lazy_warehouse(landing: Landing, max_m: float = 250.0) -> Warehouse:
     """The warehouse as persisted plans, for sessions without a shared folder."""
     prepared = Prepared(landing, max_m)
     level = StorageLevel.MEMORY_AND_DISK
+    _with_stored(prepared, clean_crime=prepared.clean_crime.persist(level),
+                 clean_stops=prepared.clean_stops.persist(level))
     work = {"latest_crimes": prepared.latest_crimes.persist(level),
             "current_stops": prepared.current_stops.persist(level)}
-    prepared.__dict__["latest_crimes"] = work["latest_crimes"]
-    prepared.__dict__["current_stops"] = work["current_stops"]
+    _with_stored(prepared, **work)
     work["stop_areas"] = prepared.stop_areas.persist(level)
-    prepared.__dict__["stop_areas"] = work["stop_areas"]
-    tables = _plan_tables(prepared, work)
-    tables = {name: _conform(df, name).persist(level) for name, df in tables.items()}
+    _with_stored(prepared, stop_areas=work["stop_areas"])
+    dims = star.build_dimensions(work["latest_crimes"], work["current_stops"],
+                                 work["stop_areas"], landing.outcome_rules)
+    dims = {name: conform(df, name).persist(level) for name, df in dims.items()}
+    facts = {
+        "fact_crime_incident": star.fact_crime_incident(work["latest_crimes"], dims),
+        "fact_stop_search": star.fact_stop_search(work["current_stops"], work["stop_areas"], dims),
+    }
+    tables = {**dims, **{n: conform(df, n).persist(level) for n, df in facts.items()}}
     wh = Warehouse(landing, tables, work, prepared, None)
     wh.register_views()
     return wh
@@ -217,11 +247,11 @@ def lazy_warehouse(landing: Landing, max_m: float = 250.0) -> Warehouse:
 def code_fingerprint() -> str:
     """Digest of the library's own source, so a changed pipeline never
     reuses a store built by an older one."""
-    root = Path(__file__).resolve().parents[1]
+    pkg = Path(__file__).resolve().parents[1]
     h = hashlib.sha1()
-    for path in sorted(root.rglob("*")):
+    for path in sorted(pkg.rglob("*")):
         if path.suffix in {".py", ".sql"}:
-            h.update(path.relative_to(root).as_posix().encode())
+            h.update(path.relative_to(pkg).as_posix().encode())
             h.update(path.read_bytes())
     return h.hexdigest()[:12]
 
@@ -238,19 +268,25 @@ def manifest_fingerprint(landing: Landing) -> str:
 _OPEN: dict[tuple[str, str], Warehouse] = {}
 
 
+def store_root(spark: SparkSession, landing: Landing) -> str | None:
+    """Folder of the stores of one landing zone under the checkpoint folder."""
+    return scratch_path(spark, "stores", manifest_fingerprint(landing))
+
+
 def open_warehouse(spark: SparkSession, source_dir: str, max_m: float = 250.0) -> Warehouse:
     """The warehouse of the landing zone at `source_dir`, built if needed."""
     landing = read_landing(spark, source_dir)
     session_key = (spark.sparkContext.applicationId, landing.source)
     if session_key in _OPEN:
         return _OPEN[session_key]
-    fingerprint = manifest_fingerprint(landing)
-    root = scratch_path(spark, "stores", fingerprint)
+    root = store_root(spark, landing)
     if root is None:
         wh = lazy_warehouse(landing, max_m)
-    elif star_row_counts(spark, root) is not None:
-        wh = load_star(spark, landing, root, max_m)
     else:
-        wh = build_star(spark, landing, root, max_m)
+        done = completed_build(spark, root)
+        if done is not None:
+            wh = load_star(spark, landing, root, done["build"], done["counts"], max_m)
+        else:
+            wh = build_star(spark, landing, root, max_m)
     _OPEN[session_key] = wh
     return wh
