@@ -255,6 +255,38 @@ def refresh_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_all(spark, landing, store)
 
 
+def ingest_new_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the manifest into a new store; one row per delivery with
+    whether it is the current one of its feed, force and month."""
+    from patrolstar.streaming.ingest import ingest_new_deliveries as ingest
+    landing = read_landing(spark, source_dir)
+    folder = _folder(spark, "ingest", landing.source, uuid.uuid4())
+    store = RefreshStore(spark, f"{folder}/store")
+    return ingest(spark, landing, store, f"{folder}/checkpoint")
+
+
+def _monitor(fn, kind: str, spark: SparkSession, source_dir: str) -> DataFrame:
+    landing = read_landing(spark, source_dir)
+    folder = _folder(spark, kind, landing.source, uuid.uuid4())
+    prepared = _wh(spark, source_dir).prepared
+    return fn(spark, prepared, f"{folder}/out", f"{folder}/checkpoint")
+
+
+def stream_stop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from patrolstar.streaming import monitors
+    return _monitor(monitors.stream_stop_counts, "stop_counts", spark, source_dir)
+
+
+def stream_reject_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    from patrolstar.streaming import monitors
+    return _monitor(monitors.stream_reject_monitor, "reject_monitor", spark, source_dir)
+
+
+def stream_latest_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from patrolstar.streaming import monitors
+    return _monitor(monitors.stream_latest_outcomes, "latest_outcomes", spark, source_dir)
+
+
 # ------------------------------------------------------------ audits
 
 def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
