@@ -255,6 +255,13 @@ def refresh_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_all(spark, landing, store)
 
 
+def surrogate_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dimension keys as loads in arrival order assign them."""
+    from patrolstar.plans.key_history import surrogate_key_history as history
+    p = _wh(spark, source_dir).prepared
+    return history(p.landing.deliveries, p.clean_crime, p.clean_stops)
+
+
 def ingest_new_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the manifest into a new store; one row per delivery with
     whether it is the current one of its feed, force and month."""
