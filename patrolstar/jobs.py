@@ -79,6 +79,10 @@ def current_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     return releases.current_deliveries(read_landing(spark, source_dir).deliveries)
 
 
+def publication_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return releases.publication_lag(read_landing(spark, source_dir).deliveries)
+
+
 def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return releases.late_delivery_report(read_landing(spark, source_dir).deliveries)
 
@@ -218,6 +222,11 @@ stop_time_unknown_share = _stops_job(stops.stop_time_unknown_share)
 approx_top_points = _stops_job(stops.approx_top_points)
 
 
+def area_match_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return stops.area_match_quality(wh.current_stops, wh.stop_areas)
+
+
 def operation_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return stops.operation_effectiveness(wh.current_stops, wh.landing.outcome_rules)

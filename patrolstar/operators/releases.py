@@ -61,3 +61,21 @@ def late_delivery_report(deliveries: DataFrame) -> DataFrame:
             .where(F.col("newer_release") > F.col("release"))
             .select("delivery_id", "feed", "force_name", "month", "release", "arrived_at",
                     "newer_release"))
+
+
+def publication_lag(deliveries: DataFrame) -> DataFrame:
+    """Timeliness per (feed, force): months published, and the lag in months
+    from a month to its first release (least, mean, greatest), with how
+    many months were revised by a later release."""
+    def month_index(text):
+        return (F.substring(text, 1, 4).cast("int") * 12 + F.substring(text, 6, 2).cast("int"))
+    per = (deliveries.groupBy(*TRIPLE)
+           .agg(F.min("release").alias("first_release"),
+                F.count_distinct("release").alias("n_releases"))
+           .withColumn("lag", month_index(F.col("first_release")) - month_index(F.col("month"))))
+    return per.groupBy("feed", "force_name").agg(
+        F.count(F.lit(1)).cast("bigint").alias("months"),
+        F.min("lag").cast("int").alias("min_lag_months"),
+        F.avg(F.col("lag").cast("double")).alias("mean_lag_months"),
+        F.max("lag").cast("int").alias("max_lag_months"),
+        F.count_if(F.col("n_releases") > 1).cast("bigint").alias("revised_months"))

@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolstar.functions.hashing import record_hash
@@ -46,13 +46,24 @@ def latest_crime_release(clean_crime: DataFrame, current: DataFrame) -> DataFram
     rows = current_rows(clean_crime, current, "crime").select(*LATEST_CRIME_COLUMNS)
     fp = record_hash(rows.schema, CRIME_COLUMNS + ["force_name"])
     with_id = rows.where(F.col("crime_id").isNotNull()).withColumn("__fp", fp)
-    w = Window.partitionBy("crime_id").orderBy("__fp", "delivery_id")
-    kept = (with_id.withColumn("__rn", F.row_number().over(w))
-            .where(F.col("__rn") == 1).select(*LATEST_CRIME_COLUMNS))
+    kept = keep_one_per_id(with_id, "__fp")
     without = rows.where(F.col("crime_id").isNull()).withColumn("__fp", fp)
     keep = [c for c in LATEST_CRIME_COLUMNS if c != "crime_id"]
     numbered = number_copies(without, "__fp", "crime_id", "delivery_id", keep)
-    return kept.unionByName(numbered.select(*LATEST_CRIME_COLUMNS))
+    return kept.select(*LATEST_CRIME_COLUMNS).unionByName(numbered.select(*LATEST_CRIME_COLUMNS))
+
+
+def keep_one_per_id(rows: DataFrame, fp_col: str) -> DataFrame:
+    """One row per crime_id: the one with the smallest (fingerprint,
+    delivery_id).  An aggregate rather than a window, so a crime ID with very
+    many rows is combined on the map side instead of sorted in one task."""
+    others = [c for c in LATEST_CRIME_COLUMNS if c != "crime_id"]
+    extra = [c for c in rows.columns if c not in LATEST_CRIME_COLUMNS and c != fp_col]
+    best = F.min(F.struct(F.col(fp_col).alias("__k1"), F.col("delivery_id").alias("__k2"),
+                          *[F.col(c) for c in others + extra])).alias("__b")
+    return rows.groupBy("crime_id").agg(best).select(
+        "crime_id", *[F.col(f"__b.{c}").alias(c) for c in others + extra],
+        F.col("__b.__k1").alias(fp_col))
 
 
 def duplicate_crime_rows(clean_crime: DataFrame, current: DataFrame) -> DataFrame:

@@ -115,6 +115,19 @@ def dim_search_detail(stops: DataFrame, existing: DataFrame | None = None) -> Da
     return assign_keys(detail_members(stops), DETAIL_MEMBER, "search_detail_key", existing)
 
 
+# Count columns whose declared default is 1.
+COUNT_DEFAULTS = {"fact_crime_incident": "incident_count", "fact_stop_search": "stop_count"}
+
+
+def apply_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Add a fact's count column as 1 when the input omits it; an explicit
+    NULL in a present column stays NULL, as a column default would."""
+    col = COUNT_DEFAULTS.get(table)
+    if col is None or col in df.columns:
+        return df
+    return df.withColumn(col, F.lit(1).cast("int"))
+
+
 def date_key_of(date_col) -> F.Column:
     return (F.year(date_col) * 10000 + F.month(date_col) * 100 + F.dayofmonth(date_col)).cast("int")
 
@@ -137,9 +150,9 @@ def fact_crime_incident(latest_crimes: DataFrame, dims: dict[str, DataFrame],
     ]:
         dim = broadcast_if_small(dims[name], known_rows=sizes.get(name))
         f = lookup_key(f, dim, key, pairs)
-    return f.select("crime_id", "date_key", "location_key", "police_force_key",
-                    "crime_type_key", "crime_outcome_key",
-                    F.lit(1).cast("int").alias("incident_count"))
+    f = f.select("crime_id", "date_key", "location_key", "police_force_key",
+                 "crime_type_key", "crime_outcome_key")
+    return apply_defaults(f, "fact_crime_incident")
 
 
 def stop_location_keys(stops: DataFrame, areas: DataFrame, dim_loc: DataFrame) -> DataFrame:
@@ -178,9 +191,12 @@ def fact_stop_search(stops: DataFrame, areas: DataFrame, dims: dict[str, DataFra
     ]:
         dim = broadcast_if_small(dims[name], known_rows=sizes.get(name))
         f = lookup_key(f, dim, key, pairs)
-    return f.select("stop_id", "date_key", "location_key", "police_force_key",
-                    "demographics_key", "search_outcome_key", "search_detail_key",
-                    F.lit(1).cast("int").alias("stop_count"), "is_linked_to_object")
+    f = f.select("stop_id", "date_key", "location_key", "police_force_key",
+                 "demographics_key", "search_outcome_key", "search_detail_key",
+                 "is_linked_to_object")
+    return apply_defaults(f, "fact_stop_search").select(
+        "stop_id", "date_key", "location_key", "police_force_key", "demographics_key",
+        "search_outcome_key", "search_detail_key", "stop_count", "is_linked_to_object")
 
 
 def build_dimensions(latest_crimes: DataFrame, stops: DataFrame, areas: DataFrame,

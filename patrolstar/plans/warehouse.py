@@ -181,6 +181,14 @@ def build_star(spark: SparkSession, landing: Landing, root: str,
     return wh
 
 
+def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A stored star table of the build at `base`, aliased by its name, in
+    declared column order (facts without their storage-only partition column)."""
+    path = f"{base}/star/{name}"
+    df = read_fact(spark, path, name) if name in FACTS else conform(spark.read.parquet(path), name)
+    return df.alias(name)
+
+
 def completed_build(spark: SparkSession, root: str) -> dict | None:
     """The newest complete build under `root` ({'build', 'counts'}), or None."""
     try:
@@ -275,10 +283,10 @@ def store_root(spark: SparkSession, landing: Landing) -> str | None:
 
 def open_warehouse(spark: SparkSession, source_dir: str, max_m: float = 250.0) -> Warehouse:
     """The warehouse of the landing zone at `source_dir`, built if needed."""
-    landing = read_landing(spark, source_dir)
-    session_key = (spark.sparkContext.applicationId, landing.source)
+    session_key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     if session_key in _OPEN:
         return _OPEN[session_key]
+    landing = read_landing(spark, source_dir)
     root = store_root(spark, landing)
     if root is None:
         wh = lazy_warehouse(landing, max_m)

@@ -115,3 +115,11 @@ def test_rounding_tie(spark):
     df = spark.createDataFrame([(201, 20000), (1, 3), (2, 3), (0, 5)], "k long, n long")
     got = [r[0] for r in df.select(round_half_up_2(F.col("k"), F.col("n"))).collect()]
     assert got == [1.01, 33.33, 66.67, 0.0]
+
+
+def test_count_defaults(spark):
+    from patrolstar.plans.star import apply_defaults
+    absent = spark.createDataFrame([("c1",)], "crime_id string")
+    assert [r.incident_count for r in apply_defaults(absent, "fact_crime_incident").collect()] == [1]
+    present = spark.createDataFrame([("c1", None)], "crime_id string, incident_count int")
+    assert [r.incident_count for r in apply_defaults(present, "fact_crime_incident").collect()] == [None]
