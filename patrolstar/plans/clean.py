@@ -53,6 +53,11 @@ def _trimmed(src: DataFrame, columns: list[str]) -> DataFrame:
                         for c in src.columns])
 
 
+def _keep_raw_of_rejects(df: DataFrame) -> DataFrame:
+    """Keep the raw input text only where the quarantine needs it."""
+    return df.withColumn("raw", F.when(F.col("reject_reason").isNotNull(), F.col("raw")))
+
+
 def clean_crime(staged_csv: DataFrame, parsed_api: DataFrame) -> DataFrame:
     """Typed crime rows with `reject_reason` ('bad_month', 'no_force',
     'no_crime_type' or NULL), plus `payload_id` and `raw` for tracing."""
@@ -73,7 +78,8 @@ def clean_crime(staged_csv: DataFrame, parsed_api: DataFrame) -> DataFrame:
     reason = (F.when(F.col("month").isNull(), F.lit("bad_month"))
               .when(F.col("force_name").isNull(), F.lit("no_force"))
               .when(F.col("crime_type").isNull(), F.lit("no_crime_type")))
-    return typed.withColumn("reject_reason", reason).select(*CLEAN_CRIME_COLUMNS, *TRACE_COLUMNS)
+    return _keep_raw_of_rejects(typed.withColumn("reject_reason", reason)).select(
+        *CLEAN_CRIME_COLUMNS, *TRACE_COLUMNS)
 
 
 def clean_stops(staged_csv: DataFrame, parsed_api: DataFrame) -> DataFrame:
@@ -93,7 +99,8 @@ def clean_stops(staged_csv: DataFrame, parsed_api: DataFrame) -> DataFrame:
         "payload_id", "raw")
     reason = (F.when(F.col("date").isNull(), F.lit("bad_date"))
               .when(F.col("force_name").isNull(), F.lit("no_force")))
-    return typed.withColumn("reject_reason", reason).select(*CLEAN_STOP_COLUMNS, *TRACE_COLUMNS)
+    return _keep_raw_of_rejects(typed.withColumn("reject_reason", reason)).select(
+        *CLEAN_STOP_COLUMNS, *TRACE_COLUMNS)
 
 
 def quarantine_rejects(crime: DataFrame, stops: DataFrame, bad_pages: DataFrame) -> DataFrame:
