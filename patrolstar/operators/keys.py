@@ -6,6 +6,11 @@ first); existing members keep their keys.  Numbering is distributed: the
 members are range-partitioned and sorted, each partition numbers its own
 rows, and a per-partition offset (one row per partition) makes the keys
 dense and global.  No task ever sees the whole dimension.
+
+The partitioned rows are checkpointed to the session's checkpoint folder
+before offsets are counted, so the counts and the rows come from the same
+materialised partitioning even if a stage is recomputed.  A session
+without a checkpoint folder numbers with one ordered window instead.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patrolstar.session import checkpoint_dir
+
 
 def _order(cols: list[str]):
     return [F.col(c).asc_nulls_first() for c in cols]
@@ -25,9 +32,12 @@ def dense_number(df: DataFrame, order_cols: list[str], key_name: str,
     `order_cols` must be unique per row (distinct members) for the keys to
     be repeatable.
     """
+    if checkpoint_dir(df.sparkSession) is None:
+        w = Window.orderBy(*_order(order_cols))
+        return df.withColumn(key_name, (F.lit(start or 0) + F.row_number().over(w)).cast("int"))
     ordered = df.repartitionByRange(*_order(order_cols)).sortWithinPartitions(*_order(order_cols))
     tagged = (ordered.withColumn("__pid", F.spark_partition_id())
-              .withColumn("__pos", F.monotonically_increasing_id()))
+              .withColumn("__pos", F.monotonically_increasing_id())).checkpoint(eager=True)
     sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.

@@ -14,6 +14,10 @@ per fingerprint.  Instead:
    over a narrow projection (a handful of rows per fingerprint);
 3. each group is expanded back into its rows with `sequence`, in place,
    spread over as many tasks as there were salts.
+
+The grouped rows feed both the offsets and the expansion, so they are
+checkpointed to the session's checkpoint folder first: the salts (input
+partition numbers) are then fixed data, even if a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -21,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patrolstar.session import checkpoint_dir
+
 # Salts kept per fingerprint and delivery: the input partition index
 # folded into this many buckets.
 SALT_BUCKETS = 64
@@ -41,6 +47,8 @@ def number_copies(df: DataFrame, hash_col: str, id_col: str, order_col: str,
     # the aggregate a plain hash aggregate, and lets the offsets branch below
     # reuse the same shuffle.
     groups = salted.groupBy(*group_keys, *others).agg(F.count(F.lit(1)).alias("__n"))
+    if checkpoint_dir(df.sparkSession) is not None:
+        groups = groups.checkpoint(eager=True)
     w = (Window.partitionBy(hash_col).orderBy(order_col, "__salt")
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (groups.select(*group_keys, "__n")

@@ -31,9 +31,15 @@ def get_session(app_name: str = "patrolstar", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    The session's `spark.checkpoint.dir` is also made the context's
+    checkpoint folder, so `DataFrame.checkpoint` writes there.
+    """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     jdir = spark.sparkContext.getCheckpointDir()
     return jdir.rstrip("/") if jdir else None

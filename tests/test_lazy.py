@@ -1,0 +1,19 @@
+"""Without a shared folder the warehouse runs as persisted plans; its tables
+and reports equal those of a stored build."""
+
+from __future__ import annotations
+
+from patrolstar.plans import reports
+from patrolstar.plans.warehouse import lazy_warehouse, open_warehouse
+from patrolstar.sources.landing import read_landing
+from tests.compare import diff
+
+
+def test_lazy_equals_stored(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    lazy = lazy_warehouse(read_landing(spark, src))
+    stored = open_warehouse(spark, src)
+    for name in ["dim_location", "dim_demographics", "fact_crime_incident", "fact_stop_search"]:
+        assert not diff(lazy[name].collect(), stored[name].collect()), name
+    for q in (reports.stops_by_ethnicity, reports.monthly_activity, reports.success_rate_by_area):
+        assert not diff(q(lazy.tables).collect(), q(stored.tables).collect())
