@@ -48,3 +48,26 @@ def lookup_key(facts: DataFrame, dim: DataFrame, key: str,
         cond = c if cond is None else cond & c
     joined = facts.join(renamed, cond, how)
     return joined.drop(*[f"__m_{d}" for _, d in pairs])
+
+
+# A key with more rows than this is joined by broadcast rather than shuffle.
+HOT_KEY_ROWS = 1_000_000
+
+
+def skew_split_join(facts: DataFrame, lookup: DataFrame, keys: list[str],
+                    hot_rows: int | None = None) -> DataFrame:
+    """Left join of `facts` to `lookup` (unique on `keys`) that splits hot keys.
+
+    Keys holding more than `hot_rows` fact rows are found with a map-side
+    combined count; there are at most rows / `hot_rows` of them, so they and
+    their lookup rows are broadcast.  All other keys join by shuffle.  A key
+    that holds a third of all rows thus never lands in a single task.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+           .where(F.col("__n") > hot_rows).select(*keys))
+    hot = F.broadcast(hot)
+    cold_part = facts.join(hot, keys, "left_anti").join(lookup, keys, "left")
+    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
+    hot_part = facts.join(hot, keys, "left_semi").join(hot_lookup, keys, "left")
+    return cold_part.unionByName(hot_part)

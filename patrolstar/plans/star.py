@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patrolstar.operators.joins import broadcast_if_small, lookup_key
+from patrolstar.operators.joins import (
+    BROADCAST_MAX_ROWS, broadcast_if_small, lookup_key, skew_split_join,
+)
 from patrolstar.operators.keys import assign_keys
 
 LOCATION_MEMBER = ["lsoa_code", "lsoa_name", "location_description", "latitude", "longitude"]
@@ -175,9 +177,22 @@ def fact_stop_search(stops: DataFrame, areas: DataFrame, dims: dict[str, DataFra
     # Coordinates resolve through a map with one row per distinct stop
     # coordinate, so a busy point is one map row however many stops it has.
     loc_map = stop_location_keys(stops, areas, dims["dim_location"])
-    loc_map = broadcast_if_small(loc_map)
-    f = lookup_key(f, loc_map, "location_key",
-                   [("latitude", "latitude"), ("longitude", "longitude")])
+    if loc_map.count() <= BROADCAST_MAX_ROWS:
+        f = lookup_key(f, F.broadcast(loc_map), "location_key",
+                       [("latitude", "latitude"), ("longitude", "longitude")])
+    else:
+        # NULL coordinates form one lookup row; the split join treats a
+        # busy point (or the unlocated stops) like any other hot key.
+        coords = ["latitude", "longitude"]
+        keyed = f.withColumn("__unloc", F.col("latitude").isNull() | F.col("longitude").isNull())
+        m = loc_map.withColumn("__unloc", F.col("latitude").isNull() | F.col("longitude").isNull())
+        fill = {"latitude": F.coalesce("latitude", F.lit(0).cast("decimal(9,6)")),
+                "longitude": F.coalesce("longitude", F.lit(0).cast("decimal(9,6)"))}
+        keyed = keyed.withColumns({f"__{c}": fill[c] for c in coords})
+        m = m.withColumns({f"__{c}": fill[c] for c in coords}).select(
+            "__unloc", "__latitude", "__longitude", "location_key")
+        f = skew_split_join(keyed, m, ["__unloc", "__latitude", "__longitude"]).drop(
+            "__unloc", "__latitude", "__longitude")
     for name, key, pairs in [
         ("dim_police_force", "police_force_key", [("force_name", "force_name")]),
         ("dim_demographics", "demographics_key",

@@ -17,3 +17,13 @@ def test_lazy_equals_stored(spark, data_root):
         assert not diff(lazy[name].collect(), stored[name].collect()), name
     for q in (reports.stops_by_ethnicity, reports.monthly_activity, reports.success_rate_by_area):
         assert not diff(q(lazy.tables).collect(), q(stored.tables).collect())
+
+
+def test_stop_fact_without_broadcast(spark, data_root, monkeypatch):
+    # Force the shuffle path with hot-key splitting for the coordinate map.
+    from patrolstar.plans import star
+    wh = open_warehouse(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(star, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr("patrolstar.operators.joins.HOT_KEY_ROWS", 5)
+    fact = star.fact_stop_search(wh.current_stops, wh.stop_areas, wh.tables)
+    assert not diff(fact.collect(), wh["fact_stop_search"].collect())

@@ -126,3 +126,15 @@ def test_release_selection(spark):
     assert (cur.release, cur.delivery_id, cur.n_received, cur.n_releases) == ("2024-03", 2, 4, 2)
     late = late_delivery_report(d).collect()
     assert [(r.delivery_id, r.newer_release) for r in late] == [(4, "2024-03")]
+
+
+def test_skew_split_join_matches_plain_join(spark):
+    from patrolstar.operators.joins import skew_split_join
+    facts = spark.createDataFrame([(1, i) for i in range(500)] + [(k, k) for k in range(2, 60)]
+                                  + [(None, 0)], "k int, v int")
+    lookup = spark.createDataFrame([(k, f"name{k}") for k in range(1, 40)], "k int, name string")
+    got = Counter(tuple(r) for r in skew_split_join(facts, lookup, ["k"], hot_rows=100)
+                  .select("k", "v", "name").collect())
+    expect = Counter(tuple(r) for r in facts.join(lookup, ["k"], "left")
+                     .select("k", "v", "name").collect())
+    assert got == expect
