@@ -9,8 +9,9 @@ dense and global.  No task ever sees the whole dimension.
 
 The partitioned rows are checkpointed to the session's checkpoint folder
 before offsets are counted, so the counts and the rows come from the same
-materialised partitioning even if a stage is recomputed.  A session
-without a checkpoint folder numbers with one ordered window instead.
+materialised partitioning even if a stage is recomputed.  Member sets of
+at most `SINGLE_TASK_ROWS` rows (counted first), and sessions without a
+checkpoint folder, are numbered with one ordered window instead.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 from patrolstar.session import checkpoint_dir
 
 
+# Largest member set numbered by a single ordered window (one task).
+SINGLE_TASK_ROWS = 200_000
+
+
 def _order(cols: list[str]):
     return [F.col(c).asc_nulls_first() for c in cols]
 
@@ -32,7 +37,7 @@ def dense_number(df: DataFrame, order_cols: list[str], key_name: str,
     `order_cols` must be unique per row (distinct members) for the keys to
     be repeatable.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    if checkpoint_dir(df.sparkSession) is None or df.count() <= SINGLE_TASK_ROWS:
         w = Window.orderBy(*_order(order_cols))
         return df.withColumn(key_name, (F.lit(start or 0) + F.row_number().over(w)).cast("int"))
     ordered = df.repartitionByRange(*_order(order_cols)).sortWithinPartitions(*_order(order_cols))

@@ -138,3 +138,13 @@ def test_skew_split_join_matches_plain_join(spark):
     expect = Counter(tuple(r) for r in facts.join(lookup, ["k"], "left")
                      .select("k", "v", "name").collect())
     assert got == expect
+
+
+def test_dense_number_distributed_path(spark, monkeypatch):
+    monkeypatch.setattr("patrolstar.operators.keys.SINGLE_TASK_ROWS", 10)
+    df = spark.createDataFrame([(i, None if i % 7 == 0 else f"s{i % 13}") for i in range(3000)],
+                               "a long, b string").repartition(9)
+    got = dense_number(df, ["b", "a"], "k", 0).collect()
+    expect = sorted(((r[1] is not None, r[1] or "", r[0]) for r in df.collect()))
+    assert [(r.b is not None, r.b or "", r.a) for r in sorted(got, key=lambda r: r.k)] == expect
+    assert sorted(r.k for r in got) == list(range(1, 3001))
