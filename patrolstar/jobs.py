@@ -333,6 +333,10 @@ def cross_border_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.cross_border_crimes(p.staged_crime, p.current)
 
 
+def area_name_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.area_name_changes(_wh(spark, source_dir).prepared.clean_crime)
+
+
 def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.area_consistency(_wh(spark, source_dir).latest_crimes)
 

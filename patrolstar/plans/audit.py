@@ -149,3 +149,16 @@ def area_consistency(latest_crimes: DataFrame) -> DataFrame:
         F.count_distinct("lsoa_name").cast("bigint").alias("n_names"),
         F.count_distinct(point).cast("bigint").alias("n_points"),
         F.count(F.lit(1)).cast("bigint").alias("crimes"))
+
+
+def area_name_changes(clean_crime: DataFrame) -> DataFrame:
+    """Small-area codes that accepted crime rows, across every received
+    release, label with more than one name: the names in text order and the
+    first and latest release carrying the code."""
+    rows = clean_crime.where(F.col("reject_reason").isNull() & F.col("lsoa_code").isNotNull()
+                             & F.col("lsoa_name").isNotNull())
+    g = rows.groupBy("lsoa_code").agg(
+        F.count_distinct("lsoa_name").cast("bigint").alias("n_names"),
+        F.array_sort(F.collect_set("lsoa_name")).alias("names"),
+        F.min("release").alias("first_release"), F.max("release").alias("latest_release"))
+    return g.where(F.col("n_names") > 1)
