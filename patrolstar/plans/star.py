@@ -166,8 +166,13 @@ def stop_location_keys(stops: DataFrame, areas: DataFrame, dim_loc: DataFrame) -
 
 
 def fact_stop_search(stops: DataFrame, areas: DataFrame, dims: dict[str, DataFrame],
-                     sizes: dict[str, int] | None = None) -> DataFrame:
-    """One row per current stop with six dimension keys and the linked flag."""
+                     sizes: dict[str, int] | None = None,
+                     loc_map: DataFrame | None = None) -> DataFrame:
+    """One row per current stop with six dimension keys and the linked flag.
+
+    `loc_map` may hold a stored (latitude, longitude, location_key) map from
+    `stop_location_keys`; it is derived when absent.
+    """
     sizes = sizes or {}
     f = stops.select(
         "stop_id", date_key_of(F.col("date")).alias("date_key"), "latitude", "longitude",
@@ -176,7 +181,8 @@ def fact_stop_search(stops: DataFrame, areas: DataFrame, dims: dict[str, DataFra
         F.col("outcome_linked_to_object_of_search").alias("is_linked_to_object"))
     # Coordinates resolve through a map with one row per distinct stop
     # coordinate, so a busy point is one map row however many stops it has.
-    loc_map = stop_location_keys(stops, areas, dims["dim_location"])
+    if loc_map is None:
+        loc_map = stop_location_keys(stops, areas, dims["dim_location"])
     if loc_map.count() <= BROADCAST_MAX_ROWS:
         f = lookup_key(f, F.broadcast(loc_map), "location_key",
                        [("latitude", "latitude"), ("longitude", "longitude")])

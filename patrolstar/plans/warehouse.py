@@ -153,11 +153,14 @@ def build_star(spark: SparkSession, landing: Landing, root: str,
     for name in DIMENSIONS:
         dims[name] = _stored(spark, conform(dims_plan[name], name), f"{base}/star/{name}")
         sizes[name] = dims[name].count()
-    # 4. Facts.
+    # 4. Facts; the stop coordinate to location map is written once.
+    loc_map = _stored(spark, star.stop_location_keys(work["current_stops"], work["stop_areas"],
+                                                     dims["dim_location"]),
+                      f"{base}/work/stop_location_keys")
     facts = {
         "fact_crime_incident": star.fact_crime_incident(work["latest_crimes"], dims, sizes),
         "fact_stop_search": star.fact_stop_search(work["current_stops"], work["stop_areas"],
-                                                  dims, sizes),
+                                                  dims, sizes, loc_map),
     }
     stored = dict(dims)
     for name in FACTS:
