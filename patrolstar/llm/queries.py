@@ -3,10 +3,10 @@ one operator to the whole of `documents` or `embeddings`."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstar.llm import repeated_passages, similar_documents, text_quality
+from patrolstar.llm import personal_data, repeated_passages, similar_documents, text_quality
 from patrolstar.llm.storage import stored
 
 
@@ -33,3 +33,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = text_quality.score_quality(measured, "measures")
     return scored.select("doc_id", *(F.col(f"measures.{name}") for name in text_quality.MEASURES[:5]),
                          "base_failed", "kept", "good_probability")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers."""
+    found = _documents(spark, folder).select("doc_id", personal_data.find_personal_data(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: ~s.disguised)
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
