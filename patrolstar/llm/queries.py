@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstar.llm import personal_data, repeated_passages, similar_documents, text_quality
+from patrolstar.llm import personal_data, repeated_passages, similar_documents, source_mix, text_quality
 from patrolstar.llm.storage import stored
 
 
@@ -49,3 +49,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix with source weights 5, 2, 1."""
+    taken = source_mix.words_taken(*source_mix.mix_sources(_documents(spark, folder)))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
