@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstar.llm import personal_data, repeated_passages, similar_documents, source_mix, text_quality
+from patrolstar.llm import byte_pairs, personal_data, repeated_passages, similar_documents, source_mix, text_quality
 from patrolstar.llm.storage import stored
 
 
@@ -55,3 +55,9 @@ def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix with source weights 5, 2, 1."""
     taken = source_mix.words_taken(*source_mix.mix_sources(_documents(spark, folder)))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of each document's ids and of the text decoded from them."""
+    coded = byte_pairs.token_digests(F.col("text"), byte_pairs.read_definition())
+    return _documents(spark, folder).select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")

@@ -146,3 +146,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 75, chunk_byte
         "digest", F.coalesce("root", "first").alias("component_id"))
     return copies.select("doc_id", "n_shingles", "digest").join(roots, "digest").select(
         "doc_id", "n_shingles", "component_id").union(alone)
+
+
+def keep_first_of_group(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of `docs` without near copies: of each group only the smallest
+    doc_id stays, with its columns unchanged.  Rows that repeat an id are one
+    document and stay or go together.  Rows without id or words are linked
+    with nothing and stay."""
+    groups = similar_documents(docs.select("doc_id", "text"), n, percent)
+    dropped = groups.where("component_id < doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
