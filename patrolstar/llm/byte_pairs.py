@@ -11,10 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +21,14 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from patrolstar.llm.word_memory import ASCII_LETTERS, WordMemory
+from patrolstar.llm.words import text_slices
+
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# A space before more white space, or at the end.
-SPACES = regex.compile(r" (?:\s|$)")
-REMEMBERED = 200_000
+# First bytes of characters that are surely not white space.
+SOLID = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
+REMEMBERED_PIECES = 200_000
+SLICE_BYTES = 4 << 20
 MERGED_AWAY = 0xFFFFFFFF
 
 
@@ -37,30 +40,21 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(other)}
 
 
-class Recent(dict):
-    """Remembers what `make` returned for recent keys, a bounded number."""
-
-    def __init__(self, make: Callable[[str], bytes]):
-        super().__init__()
-        self.make, self.older = make, {}
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        value = self.older.get(key)
-        if value is None:
-            value = self.make(key)
-        self[key] = value
-        return value
+def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places inside texts where a piece always ends, whatever surrounds them:
+    before a space that no white space follows, around a line break between
+    other characters, and between an ASCII letter and a comma or full stop."""
+    after, before = np.append(data[1:], np.uint8(0)), np.append(np.uint8(0), data[:-1])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    solid = SOLID[after] & ~edge[1:]
+    alone = (data == 0x0A) & solid & (before > 0x20) & (before < 0x80) & ~edge[:-1]
+    stop = ((data == 0x2C) | (data == 0x2E)) & ASCII_LETTERS[before]
+    return np.concatenate([np.flatnonzero((data == 0x20) & solid | alone | stop), np.flatnonzero(alone) + 1])
 
 
 class BytePairTokenizer:
-    """Encodes and decodes with the vocabulary and merges of a tokenizer file.
-
-    Ids are kept as little-endian 32-bit numbers in byte strings, which join
-    faster and take less memory than lists.
-    """
+    """Encodes and decodes with the vocabulary and merges of a tokenizer file."""
 
     def __init__(self, definition: str):
         loaded = json.loads(definition)
@@ -82,10 +76,10 @@ class BytePairTokenizer:
         self.places = np.cumsum(self.sizes) - self.sizes
         self.numbers = [*map(str, range(len(ordered)))]
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pieces = Recent(self.merge)
-        self.words = Recent(lambda word: self.encode_pieces(" " + word))
+        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.memory = WordMemory(lambda words: [*map(self.encode_plain, words)])
 
-    def merge(self, piece: str) -> bytes:
+    def merge(self, piece: str) -> tuple[int, ...]:
         """Ids of one piece."""
         single, find, merged = self.single, self.ranks.get, self.merged
         symbols = [single[b] for b in piece.encode()]
@@ -113,31 +107,41 @@ class BytePairTokenizer:
                 rank = find(symbols[before] << 32 | new)
                 if rank is not None:
                     heappush(queue, rank << 32 | before)
-        left = [s for s in symbols if s != MERGED_AWAY]
-        return pack(f"<{len(left)}I", *left)
-
-    def encode_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
-
-    def encode_plain(self, text: str) -> bytes:
-        """Ids of a text without special tokens.
-
-        A piece always begins at a space that something other than white
-        space follows, so words cut there can be remembered whole.
-        """
-        if SPACES.search(text):
-            return self.encode_pieces(text)
-        first, *words = text.split(" ")
-        return self.encode_pieces(first) + b"".join(map(self.words.__getitem__, words))
-
-    def encode(self, text: str) -> np.ndarray:
+        return tuple([s for s in symbols if s != MERGED_AWAY])
+
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a text without special tokens; recent pieces are remembered."""
+        ids, known = [], self.pieces
+        for piece in PIECES.findall(text):
+            found = known.get(piece)
+            if found is None:
+                if len(known) >= REMEMBERED_PIECES:
+                    known.clear()
+                known[piece] = found = self.merge(piece)
+            ids += found
+        return ids
+
+    def encode(self, text: str) -> list[int]:
         """Ids of a whole text; a special token written in it becomes its id."""
-        if self.split and any(token in text for token in self.special):
-            found = b"".join(pack("<I", self.special[part]) if part in self.special else self.encode_plain(part)
-                             for part in self.split.split(text))
-        else:
-            found = self.encode_plain(text)
-        return np.frombuffer(found, "<u4")
+        parts = self.split.split(text) if self.split else [text]
+        return [i for part in parts for i in ([self.special[part]] if part in self.special else self.encode_plain(part))]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; the same as `encode`, for many texts at once."""
+        for part in text_slices(texts, SLICE_BYTES):
+            data = part.data
+            starts = np.union1d(part.offsets[:-1], cuts(data, part.offsets))
+            starts = starts[starts < len(data)]
+            ids, begins = self.memory.look_up(data, starts, np.append(starts[1:], len(data))[:len(starts)])
+            bounds = begins[np.searchsorted(starts, part.offsets)]
+            raw = data.tobytes()
+            special = any(token.encode() in raw for token in self.special)
+            for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+                text = raw[part.offsets[i]:part.offsets[i + 1]] if special else b""
+                if special and any(token.encode() in text for token in self.special):
+                    yield np.array(self.encode(text.decode()), np.uint32)
+                else:
+                    yield ids[a:b]
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The vocabulary's strings of ids, joined."""
@@ -164,10 +168,9 @@ def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json")
 def encode_text(text: Column, definition: str) -> Column:
     """Token ids of each whole text; none for an empty or null text."""
     def encode(texts: pa.Array) -> pa.Array:
-        coder = tokenizer(definition)
-        ids = [coder.encode(t.as_py() or "") for t in texts]
+        ids = [*tokenizer(definition).encode_all(texts)]
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, "<u4"), *ids]).view("<i4")))
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).view(np.int32)))
     return F.arrow_udf(encode, "array<int>")(text.cast("string"))
 
 
@@ -185,8 +188,7 @@ def token_digests(text: Column, definition: str) -> Column:
     n_tokens and the SHA-256 of the ids, comma-joined, and of the decoded text."""
     def digest(texts: pa.Array) -> pa.Array:
         coder, rows = tokenizer(definition), []
-        for text in texts:
-            ids = coder.encode(text.as_py() or "")
+        for ids in coder.encode_all(texts):
             decoded = coder.decode(ids).decode(errors="replace").encode()
             rows.append((len(ids), hashlib.sha256(",".join(map(coder.numbers.__getitem__, ids.tolist())).encode()).hexdigest(),
                          hashlib.sha256(decoded).hexdigest()))

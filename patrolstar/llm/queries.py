@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstar.llm import byte_pairs, personal_data, repeated_passages, similar_documents, source_mix, text_quality
-from patrolstar.llm.storage import stored
+from patrolstar.llm import byte_pairs, neighbour_graph, personal_data, repeated_passages, similar_documents, source_mix, text_quality, token_files
+from patrolstar.llm.storage import new_folder, stored
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +61,18 @@ def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
     coded = byte_pairs.token_digests(F.col("text"), byte_pairs.read_definition())
     return _documents(spark, folder).select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, end id 1, and check them as read back."""
+    path = new_folder(spark, "tokens")
+    definition = byte_pairs.read_definition(name="word_bpe_49k.json")
+    token_files.write_token_files(_documents(spark, folder), path, definition, end_id=1)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
