@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patrolstar.llm import byte_pairs, neighbour_graph, personal_data, repeated_passages, similar_documents, source_mix, text_quality, token_files
+from patrolstar.llm import (
+    byte_pairs,
+    license_rules,
+    neighbour_graph,
+    personal_data,
+    repeated_passages,
+    secrets_scan,
+    similar_documents,
+    source_mix,
+    text_quality,
+    token_files,
+)
 from patrolstar.llm.storage import new_folder, stored
 
 
@@ -14,6 +25,11 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _listed(spans: Column) -> Column:
+    """kind:start:end of each span, comma-joined."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies: five-word shingles, similarity 0.75."""
     return similar_documents.similar_documents(_documents(spark, folder), n=5, percent=75)
@@ -40,15 +56,12 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = _documents(spark, folder).select("doc_id", personal_data.find_personal_data(F.col("text")).alias("found"))
     plain = F.filter("found", lambda s: ~s.disguised)
 
-    def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
-
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
     return found.select(
         "doc_id", *map(count, personal_data.KINDS),
-        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+        F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +89,22 @@ def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_documents(spark, folder), path, definition, end_id=1)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names."""
+    return license_rules.detect_licenses(_documents(spark, folder))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets."""
+    docs = _documents(spark, folder)
+    models = secrets_scan.train(secrets_scan.labelled_samples(docs))
+    found = docs.select("doc_id", secrets_scan.find_secrets(F.col("text"), models).alias("found"))
+    plain = F.filter("found", lambda s: s.kind != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, secrets_scan.KINDS[:3]), F.sha2(_listed(plain), 256).alias("base_sha256"),
+                        _listed(F.col("found")).alias("spans"))
