@@ -17,7 +17,10 @@ UNIT_SEPARATOR = "\x1f"
 
 def text_of(col: Column, data_type: T.DataType) -> Column:
     """A value written as fingerprint text; NULL becomes ''."""
-    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(data_type, T.TimestampNTZType):
+        # Formatting would go through the session's time zone.
+        text = F.substring(col.cast("string"), 1, 19)
+    elif isinstance(data_type, T.TimestampType):
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(data_type, T.DateType):
         text = F.date_format(col, "yyyy-MM-dd")

@@ -23,7 +23,7 @@ from patrolstar.plans.prepare import Prepared
 from patrolstar.plans.marts import publish_marts as write_marts
 from patrolstar.plans.refresh import RefreshStore, refresh_all
 from patrolstar.plans.staging_store import store_staging as append_staging
-from patrolstar.plans.warehouse import Warehouse, code_fingerprint, open_warehouse
+from patrolstar.plans.warehouse import Warehouse, code_fingerprint, load_warehouse, open_warehouse
 from patrolstar.session import digest, scratch_path
 from patrolstar.schemas import STAR_TABLES
 from patrolstar.sources import staging
@@ -126,8 +126,8 @@ fact_stop_search = _table("fact_stop_search")
 
 
 def build_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole load; one row per stored table with its row count."""
-    wh = _wh(spark, source_dir)
+    """Run the whole load; one row per stored table with its row count."""
+    wh = load_warehouse(spark, source_dir)
     counts = dict(wh.sizes)
     for name in STAR_TABLES:
         if name not in counts:
@@ -244,8 +244,7 @@ def _folder(spark: SparkSession, kind: str, *key: object) -> str:
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the dashboard marts beside the stored star; rows per mart."""
     wh = _wh(spark, source_dir)
-    folder = f"{wh.root}/marts" if wh.root else _folder(spark, "marts", source_dir, uuid.uuid4())
-    return write_marts(spark, wh.tables, folder)
+    return write_marts(spark, wh.tables, f"{wh.root}/marts")
 
 
 def store_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +342,7 @@ def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit",
-    "quality", "reports", "stops", "staging", "Prepared", "Warehouse", "open_warehouse",
+    "quality", "reports", "stops", "staging", "Prepared", "Warehouse", "open_warehouse", "load_warehouse",
     "read_landing", "uuid", "write_marts", "RefreshStore", "refresh_all", "append_staging",
     "code_fingerprint", "digest", "scratch_path", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
     "CLEAN_STOP_COLUMNS", "CURRENT_STOP_COLUMNS", "LATEST_CRIME_COLUMNS"}]

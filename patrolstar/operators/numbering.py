@@ -25,11 +25,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patrolstar.session import checkpoint_dir
-
-# Salts kept per fingerprint and delivery: the input partition index
-# folded into this many buckets.
-SALT_BUCKETS = 64
 
 
 def number_copies(df: DataFrame, hash_col: str, id_col: str, order_col: str,
@@ -40,15 +35,14 @@ def number_copies(df: DataFrame, hash_col: str, id_col: str, order_col: str,
     fingerprint, so numbering is repeatable; every column in `keep` must be
     determined by (`hash_col`, `order_col`).
     """
-    salted = df.withColumn("__salt", F.pmod(F.spark_partition_id(), F.lit(SALT_BUCKETS)))
+    salted = df.withColumn("__salt", F.spark_partition_id())
     group_keys = [hash_col, order_col, "__salt"]
     others = [c for c in keep if c not in group_keys]
     # Grouping on every kept column (all determined by the group keys) keeps
     # the aggregate a plain hash aggregate, and lets the offsets branch below
     # reuse the same shuffle.
     groups = salted.groupBy(*group_keys, *others).agg(F.count(F.lit(1)).alias("__n"))
-    if checkpoint_dir(df.sparkSession) is not None:
-        groups = groups.checkpoint(eager=True)
+    groups = groups.checkpoint(eager=True)
     w = (Window.partitionBy(hash_col).orderBy(order_col, "__salt")
          .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (groups.select(*group_keys, "__n")

@@ -18,21 +18,20 @@ own folder and is published by a completion marker written last, so
 concurrent builders never overwrite each other and readers only ever see
 complete builds.
 
-`open_warehouse` returns the stored tables of a landing zone, building
-them first when no complete build exists.  Stores live under the cluster's
-checkpoint folder (`spark.checkpoint.dir`); without one, the same plans run
-lazily from the landing tables, persisted in memory and on local disk.
+`open_warehouse` returns the stored tables of a landing zone, building them
+first when no complete build of its present files exists.  Stores live under
+the cluster's checkpoint folder, `spark.checkpoint.dir`, which must be set.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -40,9 +39,9 @@ from pyspark.sql.utils import AnalysisException
 from patrolstar.plans import clean as clean_plans
 from patrolstar.plans import quality, star
 from patrolstar.plans.prepare import Prepared
-from patrolstar.schemas import DIMENSIONS, FACTS, STAR_SCHEMAS, STAR_TABLES
+from patrolstar.schemas import DIMENSIONS, FACTS, STAR_SCHEMAS
 from patrolstar.session import digest, scratch_path
-from patrolstar.sources.landing import Landing, read_landing
+from patrolstar.sources.landing import LANDING_TABLES, Landing, read_landing
 
 WORK_TABLES = ["latest_crimes", "current_stops", "stop_areas"]
 
@@ -131,7 +130,7 @@ def build_star(spark: SparkSession, landing: Landing, root: str,
     Raises ConstraintViolation, before the build is marked complete, when a
     blocking check fails.
     """
-    build_id = uuid.uuid4().hex[:12]
+    build_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # the newest sorts last
     base = f"{root}/builds/{build_id}"
     prepared = Prepared(landing, max_m)
     # 1. Staging, cleaned once.
@@ -184,14 +183,6 @@ def build_star(spark: SparkSession, landing: Landing, root: str,
     return wh
 
 
-def scan_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A stored star table of the build at `base`, aliased by its name, in
-    declared column order (facts without their storage-only partition column)."""
-    path = f"{base}/star/{name}"
-    df = read_fact(spark, path, name) if name in FACTS else conform(spark.read.parquet(path), name)
-    return df.alias(name)
-
-
 def completed_build(spark: SparkSession, root: str) -> dict | None:
     """The newest complete build under `root` ({'build', 'counts'}), or None."""
     try:
@@ -202,16 +193,6 @@ def completed_build(spark: SparkSession, root: str) -> dict | None:
     return max(markers, key=lambda m: m["build"]) if markers else None
 
 
-def star_row_counts(spark: SparkSession, base: str) -> dict[str, int] | None:
-    """Row counts of the build stored at `base`, if it completed."""
-    root, _, build_id = base.rstrip("/").rpartition("/builds/")
-    try:
-        rows = spark.read.text(f"{root}/_complete/{build_id}").collect()
-    except AnalysisException:
-        return None
-    return json.loads(rows[0][0])["counts"] if rows else None
-
-
 def load_star(spark: SparkSession, landing: Landing, root: str, build_id: str,
               counts: dict[str, int] | None = None, max_m: float = 250.0) -> Warehouse:
     """Open a completed build."""
@@ -230,30 +211,6 @@ def load_star(spark: SparkSession, landing: Landing, root: str, build_id: str,
     return wh
 
 
-def lazy_warehouse(landing: Landing, max_m: float = 250.0) -> Warehouse:
-    """The warehouse as persisted plans, for sessions without a shared folder."""
-    prepared = Prepared(landing, max_m)
-    level = StorageLevel.MEMORY_AND_DISK
-    _with_stored(prepared, clean_crime=prepared.clean_crime.persist(level),
-                 clean_stops=prepared.clean_stops.persist(level))
-    work = {"latest_crimes": prepared.latest_crimes.persist(level),
-            "current_stops": prepared.current_stops.persist(level)}
-    _with_stored(prepared, **work)
-    work["stop_areas"] = prepared.stop_areas.persist(level)
-    _with_stored(prepared, stop_areas=work["stop_areas"])
-    dims = star.build_dimensions(work["latest_crimes"], work["current_stops"],
-                                 work["stop_areas"], landing.outcome_rules)
-    dims = {name: conform(df, name).persist(level) for name, df in dims.items()}
-    facts = {
-        "fact_crime_incident": star.fact_crime_incident(work["latest_crimes"], dims),
-        "fact_stop_search": star.fact_stop_search(work["current_stops"], work["stop_areas"], dims),
-    }
-    tables = {**dims, **{n: conform(df, n).persist(level) for n, df in facts.items()}}
-    wh = Warehouse(landing, tables, work, prepared, None)
-    wh.register_views()
-    return wh
-
-
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """Digest of the library's own source, so a changed pipeline never
@@ -267,37 +224,48 @@ def code_fingerprint() -> str:
     return h.hexdigest()[:12]
 
 
-def manifest_fingerprint(landing: Landing) -> str:
-    """Cheap fingerprint of a landing zone (its manifest's size, extremes
-    and file list checksum) and of the code that builds it."""
-    row = landing.deliveries.agg(
-        F.count(F.lit(1)), F.max("delivery_id"), F.max("arrived_at"),
-        F.sum(F.crc32(F.concat_ws("|", "file_name", "release")))).first()
-    return digest(landing.source, code_fingerprint(), *row)
+def landing_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever a file of the landing tables is added, removed or
+    rewritten, or the code that builds from them changes.  Only the files'
+    names, sizes and times are looked at."""
+    tables = ",".join(LANDING_TABLES)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{source_dir.rstrip('/')}/{{{tables}}}.parquet"))
+    row = files.agg(F.count(F.lit(1)), F.sum("length"),
+                    F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return digest(source_dir.rstrip("/"), code_fingerprint(), *row)
 
 
-_OPEN: dict[tuple[str, str], Warehouse] = {}
+_OPEN: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 
 
-def store_root(spark: SparkSession, landing: Landing) -> str | None:
-    """Folder of the stores of one landing zone under the checkpoint folder."""
-    return scratch_path(spark, "stores", manifest_fingerprint(landing))
+def store_root(spark: SparkSession, fingerprint: str) -> str:
+    """Folder of the builds from one state of a landing zone."""
+    root = scratch_path(spark, "stores", fingerprint)
+    if root is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return root
+
+
+def load_warehouse(spark: SparkSession, source_dir: str, max_m: float = 250.0) -> Warehouse:
+    """Run the whole load, also when a build of the same files exists."""
+    fingerprint = landing_fingerprint(spark, source_dir)
+    wh = build_star(spark, read_landing(spark, source_dir), store_root(spark, fingerprint), max_m)
+    _OPEN[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = fingerprint, wh
+    return wh
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, max_m: float = 250.0) -> Warehouse:
-    """The warehouse of the landing zone at `source_dir`, built if needed."""
+    """The warehouse of the landing zone as its files are now, built if needed."""
     session_key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if session_key in _OPEN:
-        return _OPEN[session_key]
-    landing = read_landing(spark, source_dir)
-    root = store_root(spark, landing)
-    if root is None:
-        wh = lazy_warehouse(landing, max_m)
-    else:
-        done = completed_build(spark, root)
-        if done is not None:
-            wh = load_star(spark, landing, root, done["build"], done["counts"], max_m)
-        else:
-            wh = build_star(spark, landing, root, max_m)
-    _OPEN[session_key] = wh
+    fingerprint = landing_fingerprint(spark, source_dir)
+    known, wh = _OPEN.get(session_key, (None, None))
+    if known == fingerprint:
+        return wh
+    root = store_root(spark, fingerprint)
+    done = completed_build(spark, root)
+    if done is None:
+        return load_warehouse(spark, source_dir, max_m)
+    wh = load_star(spark, read_landing(spark, source_dir), root, done["build"], done["counts"], max_m)
+    _OPEN[session_key] = fingerprint, wh
     return wh

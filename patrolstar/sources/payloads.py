@@ -2,7 +2,7 @@
 
 Pages are parsed on the executors with `from_json` and an explicit nested
 schema, so unknown fields such as `ref` are ignored and missing ones come
-back NULL.  A page that is not a valid JSON array yields no records and is
+back NULL.  A page that is not a valid JSON array of objects yields no records and is
 set aside for quarantine.
 """
 
@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patrolstar.functions.text import WHITE_SPACE
 from patrolstar.schemas import CRIME_PAGE_SCHEMA, STOP_PAGE_SCHEMA
 
 
 def is_valid_page(body: Column) -> Column:
-    """True when the body parses as JSON and its top level is an array."""
-    return F.coalesce(F.ltrim(body).startswith("[") & F.try_parse_json(body).isNotNull(),
-                      F.lit(False))
+    """True when the whole body is one JSON array of objects.
+
+    The body is parsed inside an object, so that text after the array makes it
+    invalid; white space around it does not matter.
+    """
+    elements = F.from_json(F.concat(F.lit('{"page":'), body, F.lit("}")), "page array<string>")["page"]
+    return F.coalesce(F.trim(body, F.lit(WHITE_SPACE)).startswith("[")
+                      & F.forall(elements, lambda e: F.coalesce(e.startswith("{"), F.lit(False))), F.lit(False))
 
 
 def _pages_of(feed_payloads: DataFrame, deliveries: DataFrame, feed: str) -> DataFrame:
