@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType
 from patrolstar.llm.gram_exchange import CHUNK_BYTES, ask, bucket_bits, in_order, text_bytes, windows
 from patrolstar.llm.words import gram_hashes, text_slices
 
-LAST = np.iinfo(np.int64).max
+LAST = int(np.iinfo(np.int64).max)
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept string"
 
 
@@ -26,10 +26,11 @@ def by_id_range(docs: DataFrame, total_bytes: int, chunk_bytes: int) -> DataFram
 
     @F.pandas_udf("int")
     def chunk(ids):
-        return ids.__class__(np.searchsorted(bounds, ids.fillna(LAST).to_numpy(np.int64), "right").astype(np.int32))
+        return ids.__class__(np.searchsorted(bounds, ids.to_numpy(np.int64), "right").astype(np.int32))
 
-    return docs.select(chunk(F.col("doc_id").cast(LongType())).alias("chunk"),
-                       F.col("doc_id").cast(LongType()).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    doc_id = F.col("doc_id").cast(LongType())
+    return docs.select(chunk(F.coalesce(doc_id, F.lit(LAST))).alias("chunk"), doc_id.alias("doc_id"),
+                        F.col("text").cast("string").alias("text"))
 
 
 def earlier(run: np.ndarray, chunk: np.ndarray, _counts: np.ndarray) -> np.ndarray:

@@ -90,7 +90,7 @@ def pattern_spans(text: str) -> list[Span]:
     return found + [Span("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def secret_spans(text: str, models: MarkovModels, least: float = 0.5) -> list[Span]:
+def secret_spans(text: str, models: MarkovModels, least: float = 0.2) -> list[Span]:
     """All finds by start, then kind.  A token of 20 to 200 characters with
     letters and digits is `random` when its score is at least `least` and it
     overlaps no other find."""
