@@ -67,10 +67,13 @@ def labelled_samples(docs: DataFrame, rows: int = 2000, seed: int = 0) -> list[t
     programmers join them, and as many random strings.
 
     The documents are those with the smallest hashed id, so the sample does
-    not depend on how the table is stored.
+    not depend on how the table is stored.  Only ids are compared between
+    tasks; the texts of the chosen ones are read afterwards.
     """
     words = F.array_distinct(F.regexp_extract_all(F.substring("text", 1, 2000), F.lit("[A-Za-z]{3,12}"), F.lit(0)))
-    sample = docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select(F.slice(words, 1, 24).alias("words"))
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    sample = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+              .select(F.slice(words, 1, 24).alias("words")).limit(rows))
     draw, samples = random.Random(seed), []
     for row in sorted(sample.collect(), key=str):
         for i in range(0, len(row.words or []) - 3, 4):
