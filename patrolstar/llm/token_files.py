@@ -12,7 +12,8 @@ a time by looking up their control byte in a table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -21,6 +22,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patrolstar.llm.byte_pairs import byte_characters
 from patrolstar.llm.gram_exchange import text_bytes
 from patrolstar.llm.word_memory import ASCII_LETTERS, WordMemory
 from patrolstar.llm.words import text_slices
@@ -28,6 +30,7 @@ from patrolstar.operators.joins import broadcast_if_small
 
 SLICE_BYTES = 4 << 20
 FILE_TEXT_BYTES = 64 << 20
+SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
@@ -49,11 +52,6 @@ def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return wide.view("<u4").ravel()
 
 
-@cache
-def _tokenizer(definition: str) -> tokenizers.Tokenizer:
-    return tokenizers.Tokenizer.from_str(definition)
-
-
 class WordEncoder:
     """Encodes whole texts, but each recent word only once.
 
@@ -64,8 +62,32 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str):
-        encode = _tokenizer(definition).encode_batch_fast
-        self.memory = WordMemory(lambda words: [x.ids for x in encode(words, add_special_tokens=False)])
+        self.tokenizer = tokenizers.Tokenizer.from_str(definition)
+        self.characters = {byte: character for character, byte in byte_characters().items()}
+        self.memory = WordMemory(self.encode_words)
+
+    def encode_words(self, words: list[str]) -> list[Sequence[int]]:
+        """Ids of each word.
+
+        Words of small Latin letters are never changed or split before the
+        merges, so they go straight to the tokenizer's model, which takes a
+        quarter of the time.
+        """
+        tokenize, letters = self.tokenizer.model.tokenize, SMALL_LETTERS.fullmatch
+        ids: list[Sequence[int]] = []
+        others = []
+        for i, word in enumerate(words):
+            if letters(word):
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(self.characters)
+                ids.append([token.id for token in tokenize(word)])
+            else:
+                others.append(i)
+                ids.append(())
+        found = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, found, strict=True):
+            ids[i] = encoding.ids
+        return ids
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for part in text_slices(texts, SLICE_BYTES):
@@ -80,6 +102,12 @@ class WordEncoder:
             yield from (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
 
 
+@cache
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int) -> None:
     """Encode `text` of every document, append `end_id`, and write the ids to
     the new folder `path` in ascending doc_id order.
@@ -91,7 +119,7 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int)
     n_files = max(1, text_bytes(docs) // FILE_TEXT_BYTES)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
             ids = [np.append(x, np.uint32(end_id)).astype("<u4") for x in encoder(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *_packed(ids)], names=["doc_id", "n_tokens", "control", "data"])

@@ -44,7 +44,7 @@ class WordMemory:
         distinct, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED_WORDS:
             self.forget()
-        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        new = np.flatnonzero(np.searchsorted(self.hashes, distinct, "right") == np.searchsorted(self.hashes, distinct))
         raw, words = data.tobytes(), first[new]
         self.learn(distinct[new], [raw[a:b].decode() for a, b in zip(starts[words].tolist(), ends[words].tolist(), strict=True)])
         at = np.searchsorted(self.hashes, distinct)[which]
