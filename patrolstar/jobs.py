@@ -183,6 +183,8 @@ crime_stop_association = _star_job(analytics.crime_stop_association)
 kpi_rollup = _star_job(analytics.kpi_rollup)
 self_vs_officer_ethnicity = _star_job(analytics.self_vs_officer_ethnicity)
 outcome_mix_by_object = _star_job(analytics.outcome_mix_by_object)
+adjusted_success_by_ethnicity = _star_job(analytics.adjusted_success_by_ethnicity)
+search_reason_local_crime = _star_job(analytics.search_reason_local_crime)
 top_crime_types_by_area = _star_job(analytics.top_crime_types_by_area)
 force_month_over_month = _star_job(analytics.force_month_over_month)
 rolling_area_crime_average = _star_job(analytics.rolling_area_crime_average)

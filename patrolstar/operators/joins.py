@@ -24,16 +24,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame,
-                 pairs: list[tuple[str, str]]) -> Column:
-    """Join condition equating column pairs where NULL equals NULL."""
-    cond = None
-    for lcol, rcol in pairs:
-        c = left[lcol].eqNullSafe(right[rcol])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def lookup_key(facts: DataFrame, dim: DataFrame, key: str,
                pairs: list[tuple[str, str]], how: str = "left") -> DataFrame:
     """Attach `dim[key]` to each fact row whose values equal a member.
@@ -50,8 +40,28 @@ def lookup_key(facts: DataFrame, dim: DataFrame, key: str,
     return joined.drop(*[f"__m_{d}" for _, d in pairs])
 
 
+def lookup_key_at_any_size(facts: DataFrame, dim: DataFrame, key: str, pairs: list[tuple[str, str]],
+                           known_rows: int | None = None) -> DataFrame:
+    """`lookup_key` for dimensions that grow with the facts: broadcast while
+    small, else shuffled with hot members split off."""
+    rows = known_rows if known_rows is not None else dim.count()
+    if rows <= BROADCAST_MAX_ROWS:
+        return lookup_key(facts, F.broadcast(dim), key, pairs)
+
+    def member(columns: list[str]) -> Column:
+        # Equal structs may hold NULLs in the same places.
+        return F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(columns)]).alias("__member")
+
+    keyed = facts.select("*", member([f for f, _ in pairs]))
+    members = dim.select(member([d for _, d in pairs]), key)
+    return skew_split_join(keyed, members, ["__member"]).drop("__member")
+
+
 # A key with more rows than this is joined by broadcast rather than shuffle.
 HOT_KEY_ROWS = 1_000_000
+# Beyond HOT_KEY_ROWS times this many rows, only keys with a greater share
+# count as hot, which bounds what is broadcast.
+MAX_HOT_KEYS = 10_000
 
 
 def skew_split_join(facts: DataFrame, lookup: DataFrame, keys: list[str],
@@ -59,11 +69,13 @@ def skew_split_join(facts: DataFrame, lookup: DataFrame, keys: list[str],
     """Left join of `facts` to `lookup` (unique on `keys`) that splits hot keys.
 
     Keys holding more than `hot_rows` fact rows are found with a map-side
-    combined count; there are at most rows / `hot_rows` of them, so they and
-    their lookup rows are broadcast.  All other keys join by shuffle.  A key
-    that holds a third of all rows thus never lands in a single task.
+    combined count.  By default there are at most `MAX_HOT_KEYS` of them, so
+    they and their lookup rows are broadcast.  All other keys join by
+    shuffle.  A key that holds a third of all rows thus never lands in a
+    single task.
     """
-    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    if hot_rows is None:
+        hot_rows = max(HOT_KEY_ROWS, facts.count() // MAX_HOT_KEYS)
     hot = (facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
            .where(F.col("__n") > hot_rows).select(*keys))
     hot = F.broadcast(hot)

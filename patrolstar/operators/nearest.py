@@ -9,8 +9,9 @@ the smallest name.
 The search is a grid equi-join: points are binned into cells at least
 `max_m` tall and wide, each query looks in its own cell and the eight
 around it, and only those candidate pairs have their distance computed.
-Cell height is exact along a meridian; cell width is sized for the
-highest latitude present, so no pair within the radius is ever missed.
+Cell height is exact along a meridian; cell width grows towards the poles,
+so no pair within the radius is ever missed and a stray point far north
+leaves the cells of all others as they are.
 Query points should be distinct coordinates, so a busy location is one row.
 """
 
@@ -49,12 +50,29 @@ def grid_for(max_m: float, max_abs_lat: float) -> tuple[float, int]:
     return height, columns
 
 
-def _cells(lat: Column, lon: Column, height: float, columns: int) -> tuple[Column, Column]:
-    width = 360.0 / columns
-    cy = F.floor((lat.cast("double") + F.lit(90.0)) / F.lit(height)).cast("long")
-    cx = F.pmod(F.floor((lon.cast("double") + F.lit(180.0)) / F.lit(width)).cast("long"),
-                F.lit(columns))
-    return cy, cx
+def _column_counts(max_m: float) -> tuple[float, Column]:
+    """Cell height in degrees, and the number of longitude columns for each
+    whole degree of absolute latitude.
+
+    A row belongs to the degree that its middle lies in, so it and the rows
+    beside it reach less than two cells beyond that degree.
+    """
+    height = grid_for(max_m, 0)[0]
+    return height, F.array(*[F.lit(grid_for(max_m, degree + 1 + height)[1]) for degree in range(91)])
+
+
+def _row(lat: Column, height: float) -> Column:
+    return F.floor((lat.cast("double") + F.lit(90.0)) / F.lit(height)).cast("long")
+
+
+def _columns_of(row: Column, height: float, counts: Column) -> Column:
+    """How many columns a grid row has; it depends on the row alone."""
+    degree = F.floor(F.abs((row + F.lit(0.5)) * F.lit(height) - F.lit(90.0))).cast("int")
+    return F.get(counts, F.least(degree, F.lit(90)))
+
+
+def _column(lon: Column, columns: Column) -> Column:
+    return F.pmod(F.floor((lon.cast("double") + F.lit(180.0)) * columns / F.lit(360.0)).cast("long"), columns)
 
 
 def nearest_within(queries: DataFrame, points: DataFrame, max_m: float = 250.0) -> DataFrame:
@@ -68,23 +86,14 @@ def nearest_within(queries: DataFrame, points: DataFrame, max_m: float = 250.0)
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).distinct()
     p = points.select(F.col("lsoa_code"), F.col("lsoa_name"),
                       F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    # One small aggregate sizes the grid for the data at hand.
-    extent = (q.select(F.abs("latitude").alias("a"))
-              .unionByName(p.select(F.abs("p_lat").alias("a")))
-              .agg(F.max("a")).first()[0])
-    if extent is None:
-        return q.select("latitude", "longitude",
-                        F.lit(None).cast("string").alias("lsoa_code"),
-                        F.lit(None).cast("string").alias("lsoa_name"),
-                        F.lit(None).cast("double").alias("distance_m")).limit(0)
-    height, columns = grid_for(max_m, float(extent))
-    pcy, pcx = _cells(F.col("p_lat"), F.col("p_lon"), height, columns)
-    p = p.withColumn("cy", pcy).withColumn("cx", pcx)
-    qcy, qcx = _cells(F.col("latitude"), F.col("longitude"), height, columns)
+    height, counts = _column_counts(max_m)
+    p = p.withColumn("cy", _row(F.col("p_lat"), height))
+    p = p.withColumn("cx", _column(F.col("p_lon"), _columns_of(F.col("cy"), height, counts)))
     steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    ring = F.array_distinct(F.transform(steps, lambda d: F.pmod(qcx + d, F.lit(columns))))
-    q_cells = (q.withColumn("cy", F.explode(F.transform(steps, lambda d: qcy + d)))
-               .withColumn("cx", F.explode(ring)))
+    q_rows = q.withColumn("cy", F.explode(F.transform(steps, lambda d: _row(F.col("latitude"), height) + d)))
+    q_rows = q_rows.withColumn("columns", _columns_of(F.col("cy"), height, counts))
+    ring = F.transform(steps, lambda d: F.pmod(_column(F.col("longitude"), F.col("columns")) + d, F.col("columns")))
+    q_cells = q_rows.withColumn("cx", F.explode(F.array_distinct(ring))).drop("columns")
     pairs = q_cells.join(p, ["cy", "cx"], "inner")
     dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lon"))
     pairs = (pairs.withColumn("distance_m", dist)

@@ -161,6 +161,58 @@ def outcome_mix_by_object(star: Star) -> DataFrame:
                     percent(F.col("stops"), F.sum("stops").over(w)).alias("share_pct"))
 
 
+def adjusted_success_by_ethnicity(star: Star) -> DataFrame:
+    """Successes per officer-defined ethnicity against those expected if every
+    search succeeded as often as all searches by the same force, under the
+    same power and for the same object."""
+    alike = ["police_force_key", "search_detail_key"]
+    stops = star["fact_stop_search"].where(F.col("demographics_key").isNotNull())
+    per = (_by_key(stops, *alike, "demographics_key", "search_outcome_key")
+           .join(_successful(star), "search_outcome_key", "inner")
+           .join(star["dim_demographics"].select("demographics_key", "ethnicity_officer_defined"),
+                 "demographics_key", "inner")
+           .groupBy(*alike, "ethnicity_officer_defined")
+           .agg(F.sum("n").cast("bigint").alias("n"), _sum_if("succ").alias("ok")))
+    w = Window.partitionBy(*alike)
+    expected = F.col("n") * (F.sum("ok").over(w) / F.sum("n").over(w))
+    g = per.withColumn("expected", expected).groupBy("ethnicity_officer_defined").agg(
+        F.sum("n").cast("bigint").alias("stops"), F.sum("ok").cast("bigint").alias("successful_stops"),
+        F.sum("expected").alias("expected_successes"))
+    return g.withColumn("success_ratio", F.try_divide("successful_stops", "expected_successes"))
+
+
+def search_reason_local_crime(star: Star) -> DataFrame:
+    """Per object of search and crime type: the type's share of crimes where
+    people are searched for the object, against its share of all crimes.
+    Only stops and crimes with a small area count."""
+    area = star["dim_location"].where(F.col("lsoa_code").isNotNull()).select("location_key", "lsoa_code")
+    stops = (_by_key(star["fact_stop_search"], "location_key", "search_detail_key")
+             .join(area, "location_key", "inner")
+             .join(star["dim_search_detail"].select("search_detail_key", "object_of_search"),
+                   "search_detail_key", "inner")
+             .groupBy("object_of_search", "lsoa_code").agg(F.sum("n").cast("bigint").alias("stops")))
+    crimes = (_by_key(star["fact_crime_incident"], "location_key", "crime_type_key")
+              .join(area, "location_key", "inner").join(star["dim_crime_type"], "crime_type_key", "inner")
+              .groupBy("lsoa_code", "crime_type_name").agg(F.sum("n").cast("bigint").alias("crimes")))
+    in_area = Window.partitionBy("lsoa_code")
+    mix = crimes.select("lsoa_code", "crime_type_name",
+                        percent(F.col("crimes"), F.sum("crimes").over(in_area)).alias("pct"))
+    local = (stops.join(mix, "lsoa_code", "inner")
+             .groupBy(F.col("object_of_search").alias("object"), F.col("crime_type_name").alias("type"))
+             .agg(F.sum(F.col("stops") * F.col("pct")).alias("weighted")))
+    objects = stops.groupBy("object_of_search").agg(F.sum("stops").cast("bigint").alias("stops"))
+    types = crimes.groupBy("crime_type_name").agg(F.sum("crimes").alias("crimes"))
+    types = types.select("crime_type_name", percent(F.col("crimes"), F.sum("crimes").over(Window.partitionBy()))
+                         .alias("overall_share_pct"))
+    # The result itself has a row for every pair of the two short category lists.
+    pairs = objects.crossJoin(types)
+    found = pairs.join(local, F.col("object_of_search").eqNullSafe(F.col("object"))
+                       & (F.col("crime_type_name") == F.col("type")), "left")
+    share = F.coalesce("weighted", F.lit(0.0)) / F.col("stops")
+    return found.select("object_of_search", "crime_type_name", "stops", share.alias("local_share_pct"),
+                        "overall_share_pct", (share / F.col("overall_share_pct")).alias("concentration"))
+
+
 # ------------------------------------------------------------ crime profile
 
 def crime_profile_by_type(star: Star) -> DataFrame:

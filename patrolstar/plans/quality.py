@@ -85,36 +85,33 @@ def _as_rows(table: str, agg: DataFrame, names: list[str]) -> DataFrame:
         F.lit(table).alias("table_name"), "x.rule", "x.violations")
 
 
-def table_rules(star: dict[str, DataFrame]) -> DataFrame:
+def table_rules(star: dict[str, DataFrame], *kinds: str) -> DataFrame:
     """Primary-key, NOT NULL and domain rules of all ten tables, one scan
-    per table."""
+    per table; with `kinds`, only rules whose names start so are computed."""
     parts = []
     for table in STAR_TABLES:
-        rules = _rules_of(table)
+        rules = [r for r in _rules_of(table) if not kinds or r[0].startswith(kinds)]
+        if not rules:
+            continue
         agg = star[table].agg(*[expr.alias(f"r{i}") for i, (_, expr) in enumerate(rules)])
         parts.append(_as_rows(table, agg, [r for r, _ in rules]))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _select_rules(star: dict[str, DataFrame], prefix: str) -> DataFrame:
-    return table_rules(star).where(F.col("rule").startswith(prefix))
-
-
 def check_primary_keys(star: dict[str, DataFrame]) -> DataFrame:
     """NULL keys plus surplus duplicates, per table."""
-    return _select_rules(star, "primary_key")
+    return table_rules(star, "primary_key")
 
 
 def check_not_null(star: dict[str, DataFrame]) -> DataFrame:
     """NULLs in required columns, one row per column."""
-    return _select_rules(star, "not_null:")
+    return table_rules(star, "not_null:")
 
 
 def check_domains(star: dict[str, DataFrame]) -> DataFrame:
     """Text longer than its declared length, and coordinates outside
     decimal(9,6), one row per rule."""
-    parts = [_select_rules(star, "max_length:"), _select_rules(star, "decimal_9_6:")]
-    return parts[0].unionByName(parts[1])
+    return table_rules(star, "max_length:", "decimal_9_6:")
 
 
 def check_foreign_keys(star: dict[str, DataFrame],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patrolstar.operators.joins import (
-    BROADCAST_MAX_ROWS, broadcast_if_small, lookup_key, skew_split_join,
+    broadcast_if_small, lookup_key, lookup_key_at_any_size,
 )
 from patrolstar.operators.keys import assign_keys
 
@@ -141,10 +141,10 @@ def fact_crime_incident(latest_crimes: DataFrame, dims: dict[str, DataFrame],
     f = latest_crimes.select(
         "crime_id", date_key_of(F.col("month")).alias("date_key"), "lsoa_code", "lsoa_name",
         "location", "latitude", "longitude", "force_name", "crime_type", "last_outcome_category")
-    f = lookup_key(f, dims["dim_location"], "location_key",
-                   [("lsoa_code", "lsoa_code"), ("lsoa_name", "lsoa_name"),
-                    ("location", "location_description"), ("latitude", "latitude"),
-                    ("longitude", "longitude")])
+    f = lookup_key_at_any_size(f, dims["dim_location"], "location_key",
+                               [("lsoa_code", "lsoa_code"), ("lsoa_name", "lsoa_name"),
+                                ("location", "location_description"), ("latitude", "latitude"),
+                                ("longitude", "longitude")], sizes.get("dim_location"))
     for name, key, pairs in [
         ("dim_police_force", "police_force_key", [("force_name", "force_name")]),
         ("dim_crime_type", "crime_type_key", [("crime_type", "crime_type_name")]),
@@ -183,22 +183,8 @@ def fact_stop_search(stops: DataFrame, areas: DataFrame, dims: dict[str, DataFra
     # coordinate, so a busy point is one map row however many stops it has.
     if loc_map is None:
         loc_map = stop_location_keys(stops, areas, dims["dim_location"])
-    if loc_map.count() <= BROADCAST_MAX_ROWS:
-        f = lookup_key(f, F.broadcast(loc_map), "location_key",
-                       [("latitude", "latitude"), ("longitude", "longitude")])
-    else:
-        # NULL coordinates form one lookup row; the split join treats a
-        # busy point (or the unlocated stops) like any other hot key.
-        coords = ["latitude", "longitude"]
-        keyed = f.withColumn("__unloc", F.col("latitude").isNull() | F.col("longitude").isNull())
-        m = loc_map.withColumn("__unloc", F.col("latitude").isNull() | F.col("longitude").isNull())
-        fill = {"latitude": F.coalesce("latitude", F.lit(0).cast("decimal(9,6)")),
-                "longitude": F.coalesce("longitude", F.lit(0).cast("decimal(9,6)"))}
-        keyed = keyed.withColumns({f"__{c}": fill[c] for c in coords})
-        m = m.withColumns({f"__{c}": fill[c] for c in coords}).select(
-            "__unloc", "__latitude", "__longitude", "location_key")
-        f = skew_split_join(keyed, m, ["__unloc", "__latitude", "__longitude"]).drop(
-            "__unloc", "__latitude", "__longitude")
+    f = lookup_key_at_any_size(f, loc_map, "location_key",
+                               [("latitude", "latitude"), ("longitude", "longitude")])
     for name, key, pairs in [
         ("dim_police_force", "police_force_key", [("force_name", "force_name")]),
         ("dim_demographics", "demographics_key",

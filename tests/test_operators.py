@@ -11,7 +11,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from patrolstar.operators.keys import assign_keys, dense_number
-from patrolstar.operators.nearest import EARTH_RADIUS_M, grid_for, nearest_within
+from patrolstar.operators.nearest import (
+    EARTH_RADIUS_M, _column_counts, _columns_of, _row, grid_for, nearest_within,
+)
 from patrolstar.operators.numbering import number_copies
 from patrolstar.operators.releases import current_deliveries, late_delivery_report
 
@@ -69,8 +71,14 @@ def test_nearest_matches_brute_force(spark):
     points += [("B2", "Tie B", d6(60.0), d6(10.0)), ("A1", "Tie A", d6(60.0), d6(10.0))]
     # Points across the antimeridian.
     points += [("E1", "East", d6(-16.5), d6(179.9995)), ("W1", "West", d6(-16.5), d6(-179.9995))]
+    # At the pole every longitude is near; around whole degrees the grid changes.
+    points += [("P1", "Pole", d6(90.0), d6(0.0))]
+    points += [(f"D{i}", "Degree", d6(52.0 + rnd.uniform(-0.004, 0.004)), d6(rnd.uniform(-0.02, 0.02)))
+               for i in range(100)]
     queries = [(d6(51.5 + rnd.uniform(-0.025, 0.025)), d6(-0.1 + rnd.uniform(-0.035, 0.035)))
                for _ in range(400)]
+    queries += [(d6(89.999), d6(120.0)), (d6(-90.0), d6(5.0))]
+    queries += [(d6(52.0 + rnd.uniform(-0.004, 0.004)), d6(rnd.uniform(-0.02, 0.02))) for _ in range(200)]
     queries += [(d6(60.001), d6(10.0)), (d6(-16.5), d6(-179.9999)), (d6(10.0), d6(10.0))]
     pdf = spark.createDataFrame(points, "lsoa_code string, lsoa_name string, "
                                         "latitude decimal(9,6), longitude decimal(9,6)")
@@ -94,6 +102,13 @@ def test_grid_cells_are_wide_enough():
             assert haversine((top, 0.0), (top, width)) >= 250.0 - 1e-6
 
 
+def test_stray_points_leave_other_cells_narrow(spark):
+    height, counts = _column_counts(250.0)
+    row = _row(F.lit(51.5), height)
+    columns = spark.range(1).select(_columns_of(row, height, counts)).first()[0]
+    assert 0.95 * grid_for(250.0, 51.5)[1] < columns <= grid_for(250.0, 51.5)[1]
+
+
 def test_dense_number_global_order(spark):
     rnd = random.Random(3)
     vals = list({rnd.randint(0, 10**6) for _ in range(5000)}) + [None]
