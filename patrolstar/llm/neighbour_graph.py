@@ -5,16 +5,26 @@ neighbours for every vector; pruning walks them from near to far and drops
 those that a kept neighbour already leads to, with some slack, so that the
 kept edges point in different directions.  A query walks the graph of every
 shard with a beam of the best vectors seen, and the shards' finds are merged.
+
+Each graph is built and stored once.  Queries are stored in blocks, and every
+block meets every graph: a task holds a few graphs and blocks of fixed size,
+whatever the size of both tables.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from patrolstar.llm.storage import stored
+
 SHARD_ROWS = 4096
+QUERY_ROWS = 4096
 DEGREE = 32
 BEAM = 64
 BATCH = 256
@@ -30,17 +40,24 @@ class NeighbourGraph:
         self.edges = random.integers(0, n, (n, min(DEGREE, n)))
         for alpha in slack:
             proposed = np.empty_like(self.edges)
-            for rows in self._batches(n):
+            for rows in self.batches(n):
                 near = np.concatenate([self.search(self.unit[rows], BEAM)[0], self.edges[rows]], 1)
                 proposed[rows] = self.prune(rows, near, alpha)
             self.edges = proposed
             incoming = self._incoming()
-            for rows in self._batches(n):
+            for rows in self.batches(n):
                 proposed[rows] = self.prune(rows, np.concatenate([self.edges[rows], incoming[rows]], 1), alpha)
             self.edges = proposed
 
+    @classmethod
+    def restored(cls, unit: np.ndarray, edges: np.ndarray, entry: int) -> NeighbourGraph:
+        """A graph that was built before, from its parts."""
+        graph = cls.__new__(cls)
+        graph.unit, graph.edges, graph.entry = unit.astype(np.float32), edges, entry
+        return graph
+
     @staticmethod
-    def _batches(n: int) -> list[np.ndarray]:
+    def batches(n: int) -> list[np.ndarray]:
         return np.array_split(np.arange(n), -(-n // BATCH))
 
     def _incoming(self) -> np.ndarray:
@@ -104,8 +121,14 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return np.array([x.values.to_numpy(zero_copy_only=False) for x in column.combine_chunks()], np.float64)
 
 
-def search_shard(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    """The `k` nearest rows found for each query, with exact cosines.
+def _packed(**arrays: np.ndarray) -> bytes:
+    file = io.BytesIO()
+    np.savez(file, **arrays)
+    return file.getvalue()
+
+
+def build_shard(rows: pa.Table, k: int) -> bytes:
+    """The graph over the vectors of one shard, with all that a search needs.
 
     Equal vectors are one node of the graph; only their k + 1 smallest ids
     can be among a query's k nearest, one of them being the query itself.
@@ -115,28 +138,75 @@ def search_shard(rows: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     ids, vectors = ids[order], vectors[order]
     _, first, group = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     members = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[members], np.arange(len(first) + 1))
-    length = np.linalg.norm(vectors[first], axis=1)
-    graph = NeighbourGraph(vectors[first] / length[:, None])
-    query_ids, query_vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+    place = np.arange(len(members)) - np.searchsorted(group[members], group[members])
+    members = members[place <= k]
+    vectors = vectors[first]
+    graph = NeighbourGraph(vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    single = vectors.astype(np.float32)
+    return _packed(vectors=single if (single == vectors).all() else vectors, edges=graph.edges.astype(np.int32), entry=graph.entry,
+                   ids=ids[members], bounds=np.searchsorted(group[members], np.arange(len(first) + 1)))
+
+
+def search_shard(shard: bytes, query_ids: np.ndarray, query_vectors: np.ndarray, k: int) -> list[list[tuple[float, int]]]:
+    """For each query the `k` nearest rows found, as negative exact cosine and id."""
+    stored_shard = np.load(io.BytesIO(shard))
+    vectors, ids, bounds = stored_shard["vectors"].astype(np.float64), stored_shard["ids"], stored_shard["bounds"]
+    length = np.linalg.norm(vectors, axis=1)
+    graph = NeighbourGraph.restored(vectors / length[:, None], stored_shard["edges"], int(stored_shard["entry"]))
     found = []
-    for batch in np.array_split(np.arange(len(query_ids)), -(-len(query_ids) // BATCH)):
+    for batch in NeighbourGraph.batches(len(query_ids)):
         size = np.linalg.norm(query_vectors[batch], axis=1)
         nodes, distance = graph.search((query_vectors[batch] / size[:, None]).astype(np.float32), BEAM)
-        for q, near, far in zip(batch, nodes, distance, strict=True):
+        for q, norm, near, far in zip(batch, size, nodes, distance, strict=True):
             near = np.unique(near[np.isfinite(far)])
-            score = vectors[first[near]] @ query_vectors[q] / (length[near] * np.linalg.norm(query_vectors[q]))
+            score = vectors[near] @ query_vectors[q] / (length[near] * norm)
             best = []
             for i in np.flatnonzero(score >= np.sort(score)[-min(k + 1, len(score))]):
-                same = ids[members[bounds[near[i]]:bounds[near[i] + 1]]][:k + 1]
-                best += [(-score[i], int(v)) for v in same if v != query_ids[q]]
-            found += [(int(query_ids[q]), v, -s) for s, v in sorted(best)[:k]]
-    columns = zip(*found, strict=True) if found else [[], [], []]
-    return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
-                    names=["query_id", "vec_id", "score"])
-
-
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS) -> DataFrame:
+                best += [(-float(score[i]), int(v)) for v in ids[bounds[near[i]]:bounds[near[i] + 1]] if v != query_ids[q]]
+            found.append(sorted(best)[:k])
+    return found
+
+
+def search_pairs(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search pairs of query block and shard.  While one block follows itself
+    its finds are merged, so only the best of several shards leave a task."""
+    def finds() -> pa.RecordBatch:
+        rows = [(int(q), v, -s) for q, best in zip(query_ids, merged, strict=True) for s, v in best]
+        columns = zip(*rows, strict=True) if rows else [[], [], []]
+        return pa.record_batch([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                               names=["query_id", "vec_id", "score"])
+
+    current, query_ids, query_vectors, merged = None, [], None, []
+    for batch in batches:
+        for block, queries, shard in zip(*(batch[name] for name in ("block", "queries", "graph")), strict=True):
+            if block.as_py() != current:
+                if merged:
+                    yield finds()
+                asked = np.load(io.BytesIO(queries.as_py()))
+                current, query_ids, query_vectors = block.as_py(), asked["ids"], asked["vectors"]
+                merged = [[] for _ in query_ids]
+            found = search_shard(shard.as_py(), query_ids, query_vectors, k)
+            merged = [sorted({*old, *new})[:k] for old, new in zip(merged, found, strict=True)]
+    if merged:
+        yield finds()
+
+
+def dealt_groups(table: DataFrame, rows: int, group: str) -> GroupedData:
+    """Deal a table by vec_id into groups of about `rows` rows, however long it is."""
+    n_groups = max(1, -(-table.count() // rows))
+    return table.withColumn(group, F.pmod(F.xxhash64("vec_id"), F.lit(n_groups))).groupBy(group)
+
+
+def query_blocks(queries: DataFrame, rows: int) -> DataFrame:
+    """Queries (vec_id, vector) packed into blocks of about `rows`."""
+    def pack(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+        packed = _packed(ids=asked["vec_id"].to_numpy(), vectors=_matrix(asked["vector"]))
+        return pa.table({"block": [key[0].as_py()], "n_queries": [asked.num_rows], "queries": [packed]})
+    return dealt_groups(queries, rows, "block").applyInArrow(pack, "block bigint, n_queries bigint, queries binary")
+
+
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = SHARD_ROWS,
+                       query_rows: int = QUERY_ROWS) -> DataFrame:
     """The `k` nearest rows of `vectors` found for each row of `queries`.
 
     Both have vec_id and embedding; other columns are ignored.  A row never
@@ -151,17 +221,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, shard
         return (table.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector"), good.alias("good"))
                 .where("good and vec_id is not null").where(F.exists("vector", lambda x: x != 0)).drop("good"))
 
-    n_shards = max(1, -(-vectors.count() // shard_rows))
-    dealt = usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
-    asked = usable(queries).dropDuplicates(["vec_id"]).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-
-    def search(rows: pa.Table, asking: pa.Table) -> pa.Table:
-        if not rows.num_rows or not asking.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.float64())})
-        return search_shard(rows, asking, k)
+    def build(rows: pa.Table) -> pa.Table:
+        return pa.table({"graph": [build_shard(rows, k)]})
 
-    found = dealt.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(
-        search, "query_id bigint, vec_id bigint, score double").distinct()
+    graphs = stored(dealt_groups(usable(vectors), shard_rows, "shard").applyInArrow(build, "graph binary"), "graphs")
+    blocks = stored(query_blocks(usable(queries).dropDuplicates(["vec_id"]), query_rows), "queries")
+    # Pairs are formed from the stored files, without copies of either table on disk or in a broadcast.
+    pairs = blocks.hint("shuffle_replicate_nl").crossJoin(graphs).select("block", "queries", "graph")
+    found = pairs.mapInArrow(lambda batches: search_pairs(batches, k), "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

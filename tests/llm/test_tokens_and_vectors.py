@@ -67,3 +67,16 @@ def test_neighbours_reach_brute_force(spark):
         assert all(abs(s - unit[v] @ unit[query]) < 1e-9 for v, s in ranked.values())
     assert len(found) == 30 and hits >= 0.9 * 150
     assert neighbour_graph.nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_query_blocks_stay_small(spark):
+    draw = np.random.default_rng(1)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(draw.normal(size=(900, 8)))], "vec_id long, embedding array<double>")
+    for n in (300, 900):
+        queries = table.where(f"vec_id < {n}").withColumnRenamed("embedding", "vector")
+        sizes = [r.n_queries for r in neighbour_graph.query_blocks(queries, 50).collect()]
+        assert sum(sizes) == n and max(sizes) <= 100
+    whole, parted = (sorted(neighbour_graph.nearest_neighbours(table, table, k=3, shard_rows=300, query_rows=n).collect())
+                     for n in (1000, 50))
+    assert len(whole) == 2700
+    assert [r[:3] for r in whole] == [r[:3] for r in parted]
