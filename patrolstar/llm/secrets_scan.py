@@ -25,7 +25,7 @@ ASSIGN_HINTS = ("passw", "secret", "token", "key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Saying that a match begins where its run begins keeps long runs linear.
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,200}+(?![A-Za-z0-9+/_=-])")
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
 
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -94,7 +94,7 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def secret_spans(text: str, models: MarkovModels, least: float = 0.2) -> list[Span]:
-    """All finds by start, then kind.  A token of 20 to 200 characters with
+    """All finds by start, then kind.  A token of 20 or more characters with
     letters and digits is `random` when its score is at least `least` and it
     overlaps no other find."""
     found = pattern_spans(text)

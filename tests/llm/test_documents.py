@@ -143,6 +143,11 @@ def test_secrets_held_out_accuracy():
     text = 'api_key = "abcdef12" then AKIA' + "B2" * 9 + " and " + "0f" * 12 + " password: x1"
     assert [(s.kind, text[s.start:s.end]) for s in secrets_scan.secret_spans(text, models)] == [
         ("assign", 'api_key = "abcdef12'), ("access", "AKIA" + "B2" * 9), ("hex", "0f" * 12)]
+    for length in (19, 20, 200, 201, 5000):  # made-up keys on one line
+        key = "".join(draw.choices(secrets_scan.CHARACTERS[:62], k=length - 2)) + "a1"
+        found = secrets_scan.secret_spans(f"key {key}.", models)
+        assert found == ([("random", 4, 4 + length)] if length >= 20 else [])
+    assert secrets_scan.secret_spans("_".join(draw.choices(parts, k=100)) + "1", models) == []
 
 
 def test_licenses(spark):
