@@ -62,18 +62,20 @@ def train(samples: list[tuple[str, bool]]) -> MarkovModels:
     return MarkovModels(logs[1] - logs[0])
 
 
-def labelled_samples(docs: DataFrame, rows: int = 2000, seed: int = 0) -> list[tuple[str, bool]]:
+def labelled_samples(docs: DataFrame, rows: int = 2000, seed: int = 0, characters: int = 2000, words: int = 24) -> list[tuple[str, bool]]:
     """Identifiers built from the words of at most `rows` documents, joined as
     programmers join them, and as many random strings.
 
     The documents are those with the smallest hashed id, so the sample does
     not depend on how the table is stored.  Only ids are compared between
-    tasks; the texts of the chosen ones are read afterwards.
+    tasks; the texts of the chosen ones are read afterwards.  Of each, the
+    first `words` distinct words within its first `characters` characters are
+    used, which bounds what is collected; larger values give more identifiers.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.substring("text", 1, 2000), F.lit("[A-Za-z]{3,12}"), F.lit(0)))
+    distinct = F.array_distinct(F.regexp_extract_all(F.substring("text", 1, characters), F.lit("[A-Za-z]{3,12}"), F.lit(0)))
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = (docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-              .select(F.slice(words, 1, 24).alias("words")).limit(rows))
+              .select(F.slice(distinct, 1, words).alias("words")).limit(rows))
     draw, samples = random.Random(seed), []
     for row in sorted(sample.collect(), key=str):
         for i in range(0, len(row.words or []) - 3, 4):

@@ -150,6 +150,18 @@ def test_secrets_held_out_accuracy():
     assert secrets_scan.secret_spans("_".join(draw.choices(parts, k=100)) + "1", models) == []
 
 
+def test_secret_samples_read_as_much_as_asked(spark):
+    names = ["".join(random.Random(i).choices("abcdefgh", k=10)) for i in range(400)]
+    docs = spark.createDataFrame([(1, " ".join(names))], "doc_id long, text string")
+
+    def identifiers(**bounds):
+        return sum(not label for _, label in secrets_scan.labelled_samples(docs, **bounds))
+
+    assert identifiers() == 6
+    assert identifiers(words=400) == 45
+    assert identifiers(words=400, characters=10_000) == 100
+
+
 def test_licenses(spark):
     texts = {
         1: "Under the MIT license; under the MIT License. Apache License, Version 2.0",
