@@ -5,13 +5,15 @@ their patterns.  Disguised ones are found the same way after transducers have
 rewritten the text: look-alike letters to ASCII, spelled digits to digits,
 "(at)" and "dot" to their signs.  Every transducer keeps, for each character
 that it writes, the place in the source it came from, so that a find in the
-rewritten text is reported, and masked, at its place in the original.
+rewritten text is reported, and masked, at its place in the original.  Numbers
+of which only some digits are spelled are rewritten one by one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,6 +43,14 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 SPELLED = re.compile(rf"(?<![a-z]){_WORD}(?:[ ,-]{{1,2}}(?:{_WORD}(?![a-z])|[0-9])){{6,}}", re.IGNORECASE)
 SPELLED_DIGIT = re.compile(rf"{_WORD}|[0-9]", re.IGNORECASE)
+# Numbers of written and spelled digits, with the signs that may part them.
+NUMBER_WORD = re.compile(rf"(?<![a-z]){_WORD}(?![a-z])", re.IGNORECASE)
+_DIGIT = rf"(?:{NUMBER_WORD.pattern}|[0-9])"
+NUMBER = re.compile(rf"\+?{_DIGIT}(?:[ ,.()-]{{0,4}}+{_DIGIT}){{3,}}+", re.IGNORECASE)
+# In such a number: its words, and what parts them from other digits.
+NUMBER_PART = re.compile(rf"{_WORD}|(?<=[a-z])[ ,-]{{1,2}}(?=[a-z0-9])|(?<=[0-9])[ ,-]{{1,2}}(?=[a-z])", re.IGNORECASE)
+FIRST_WORD = re.compile(rf"{_WORD}[ ,.()-]+", re.IGNORECASE)
+LAST_WORD = re.compile(rf"(?<=[ ,.()-]){_WORD}\Z", re.IGNORECASE)
 # "dot" in running prose is no sign; before one of these it ends a domain.
 ENDINGS = "com|org|net|edu|gov|info|io|co|ai|app|dev|eu|uk|de|fr|es|it|nl|us|ca|au|in|jp|ch|at|be|se|no|dk|pl|br"
 SIGN = re.compile(r" ?(?:\( ?(at|dot) ?\)|\[ ?(at|dot) ?\]|\{ ?(at|dot) ?\}) ?", re.IGNORECASE)
@@ -113,6 +123,30 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def partly_spelled_spans(text: str) -> Iterator[tuple[str, int, int]]:
+    """Finds in numbers that mix spelled and written digits.  A word at either
+    end may belong to the prose around: the number is also tried without it."""
+    for m in NUMBER.finditer(text):
+        if not NUMBER_WORD.search(m[0]):
+            continue
+        first, last = FIRST_WORD.match(m[0]), LAST_WORD.search(m[0], max(0, len(m[0]) - 6))
+        starts = [m.start(), m.start() + first.end()] if first else [m.start()]
+        ends = [m.end(), m.start() + last.start()] if last else [m.end()]
+        for start, end in product(starts, ends):
+            part = text[start:end].rstrip(" ,.()-")
+            number = Rewritten(part, list(range(start, end)), list(range(start + 1, end + 1))).replace(
+                [(p.start(), p.end(), DIGIT_WORDS.get(p[0].lower(), "")) for p in NUMBER_PART.finditer(part)])
+            found = [(kind, number.starts[low], number.ends[high - 1]) for kind, low, high in plain_spans(number.text)]
+            if found := [f for f in found if NUMBER_WORD.search(text[f[1]:f[2]])]:
+                yield from found
+                break
+
+
+def _continues(kind: str, before: str, after: str) -> bool:
+    """Whether words around a find are more of its digits: one may be prose."""
+    return kind != "ip" and len(NUMBER_WORD.findall(before)) + len(NUMBER_WORD.findall(after)) > 1
+
+
 def _signs(m: re.Match) -> tuple[int, int, str]:
     return m.start(), m.end(), "@" if "at" in m[0].lower() else "."
 
@@ -130,8 +164,9 @@ TRANSDUCERS: tuple[tuple[Callable[[str], bool], Callable[[str], list[tuple[int,
 
 
 def personal_spans(text: str) -> list[Span]:
-    """All finds by start, then kind; disguised ones never overlap a plain
-    find of their kind.  Positions are code points, ends exclusive."""
+    """All finds by start, then kind.  Disguised ones overlap a plain find of
+    their kind only where two or more spelled digits continue its number.
+    Positions are code points, ends exclusive."""
     plain = plain_spans(text)
     spans = [Span(*found, False) for found in plain]
     rewritten = None
@@ -145,6 +180,11 @@ def personal_spans(text: str) -> list[Span]:
             changed = text[low:high] != rewritten.text[start:end]
             if changed and not any(k == kind and s < high and low < e for k, s, e in plain):
                 spans.append(Span(kind, low, high, True))
+    known = spans[:]
+    for kind, start, end in partly_spelled_spans(rewritten.text if rewritten else text):
+        low, high = (rewritten.starts[start], rewritten.ends[end - 1]) if rewritten else (start, end)
+        if all(_continues(kind, text[low:s.start], text[s.end:high]) for s in known if s.kind == kind and s.start < high and low < s.end):
+            spans.append(Span(kind, low, high, True))
     return sorted(set(spans), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 

@@ -117,6 +117,15 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     ("ann (at) example [dot] com wrote", "<email> wrote"),
     ("ann at mail dot example dot org wrote", "<email> wrote"),
     ("call +1 five five five, one two three, four five six", "call <phone>"),
+    ("call +1 555 one two three 4567 now", "call <phone> now"),
+    ("call +1 (five five five) one two three-4567.", "call <phone>."),
+    ("call +44 7700 900 one two three.", "call <phone>."),
+    ("call +1 555 123 4567 two times", "call <phone> two times"),
+    ("card 4111 1111 1111 one one one one ends", "card <card> ends"),
+    ("use one 4111 1111 one one one one 1111 today", "use one <card> today"),
+    ("not 4111 1111 1111 one one one two", "not 4111 1111 1111 one one one two"),
+    ("in 2019 one of 12, two of 300", "in 2019 one of 12, two of 300"),
+    ("one " * 5_000 + "4", "one " * 5_000 + "4"),
     ("аnn@еxample.com", "<email>"),
     ("look at the dot there", "look at the dot there"),
     ("a@b.co_x@d.e", "<email><email>"),
