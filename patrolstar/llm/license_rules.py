@@ -32,18 +32,20 @@ PHRASES = (
 
 # A text without any of these names no licence; "cc" counts before "by" only.
 KEYWORDS = ("licen", "gpl", "cc by", "commons", "cc0", "bsd", "unencumbered", "hereby", "redistribution", "reserved",
-            "domain")
+            "domain", "gfdl")
+# Identifiers such as MPL-2.0 also stand alone; all but two end in one of these pairs of letters before their version.
+IDENTIFIER = "(?:apache|artistic|[dfps]l)"
 
 # Words around keywords: no pattern reaches further, so all else can be left out.
 REACH = 20
-_KEY = "[^ ]*(?:" + "|".join(KEYWORDS).replace("cc by", "cc(?= by )") + ")[^ ]*"
+_KEY = "[^ ]*(?:" + "|".join(KEYWORDS).replace("cc by", "cc(?= by )") + f"|{IDENTIFIER}(?= ?v?[0-9]))[^ ]*"
 CONTEXT = f"(?: [^ ]+){{0,{REACH}}}? {_KEY}(?:(?: [^ ]+){{0,{2 * REACH}}}? {_KEY})*(?: [^ ]+){{0,{REACH}}}"
 
 # Licence families by name, with the words that texts use for them and their versions.
 GNU = (("agpl", "(?:gnu )?affero general public license|agpl", ("1", "3")),
        ("lgpl", "(?:gnu )?(?:lesser|library) general public license|lgpl", ("2", "2 1", "3")),
        ("gpl", "(?:gnu )?general public license|gpl", ("1", "2", "3")),
-       ("gfdl", "gnu free documentation license", ("1 1", "1 2", "1 3")))
+       ("gfdl", "gnu free documentation license|gfdl", ("1 1", "1 2", "1 3")))
 CREATIVE = (("by", "attribution"), ("by-sa", "attribution share ?alike"), ("by-nd", "attribution no ?deriv(?:ative)?s"),
             ("by-nc", "attribution non ?commercial"), ("by-nc-sa", "attribution non ?commercial share ?alike"),
             ("by-nc-nd", "attribution non ?commercial no ?deriv(?:ative)?s"))
@@ -60,11 +62,14 @@ VERSIONED = (("apache", "apache(?: software)? license", ("1 0", "1 1", "2 0")),
              ("ofl", "sil open font license", ("1 0", "1 1")),
              ("bsl", "boost software license", ("1 0",)), ("python", "python license", ("2 0",)),
              ("zpl", "zope public license", ("1 1", "2 0", "2 1")), ("cpl", "common public license", ("1 0",)))
+# Identifiers that are licences only behind "SPDX-License-Identifier:", alone or in an expression.
+TAGGED = (("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("python-2.0", "python 2 0"))
+TAG = "spdx license identifier (?:(?:(?!(?:or|and) )[^ ]+ ){1,6}(?:or|and) )*"
 SINGLE = (("isc", "isc license"), ("zlib", "zlib license"), ("unlicense", "this is free and unencumbered software"),
           ("wtfpl", "do what the fuck you want to public license"), ("cc0", "cc0|creative commons zero"),
-          ("bsd-2-clause", "(?:2|two) clause bsd|simplified bsd license"),
-          ("bsd-3-clause", "(?:3|three) clause bsd|new bsd license|modified bsd license"),
-          ("bsd-4-clause", "(?:4|four) clause bsd|original bsd license"), ("bsd", "bsd license"),
+          ("bsd-2-clause", "(?:2|two) clause bsd|bsd 2 clause|simplified bsd license"),
+          ("bsd-3-clause", "(?:3|three) clause bsd|bsd 3 clause|new bsd license|modified bsd license"),
+          ("bsd-4-clause", "(?:4|four) clause bsd|bsd 4 clause|original bsd license"), ("0bsd", "0bsd"), ("bsd", "bsd license"),
           ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
           ("mit", "mit license"), ("bsd", "redistribution and use in source and binary forms with or without modification"),
           ("proprietary", "all rights reserved"), ("public-domain", "(?:dedicated to|released into|in) the public domain"))
@@ -85,24 +90,27 @@ def rules() -> list[Rule]:
     "only", before the bare name."""
     found = []
 
-    def add(label: str, names: str, tail: str = "") -> None:
+    def add(label: str, names: str, tail: str = "", keyword: str | None = None) -> None:
         for name in _alternatives(names):
-            keyword = next(k for k in KEYWORDS if k in name)
-            found.append(Rule(label, keyword, f" {name}{tail}(?= )", len(found)))
+            found.append(Rule(label, keyword or next(k for k in KEYWORDS if k in name), f" {name}{tail}(?= )", len(found)))
 
     for (label, names, versions), (suffix, tail) in product(
-            GNU, (("-or-later", "(?: or(?: at your option)? any later version| or later)"), ("-only", " only"), ("", ""))):
+            GNU, (("-or-later", "(?: or(?: at your option)? any later version| or later|plus)"), ("-only", " only"), ("", ""))):
         for version in reversed(versions):
-            add(f"{label}-{version.replace(' ', '.')}{suffix}", names, rf"(?: as published by the free software foundation)?(?: either)? (?:version |v)?{version}{tail}")
+            add(f"{label}-{version.replace(' ', '.')}{suffix}", names, rf"(?: as published by the free software foundation)?(?: either)?(?: version | ?v?){version}{'' if ' ' in version else '(?: 0)?'}{tail}")
     for (label, words), version in product(reversed(CREATIVE), CREATIVE_VERSIONS):
         add(f"cc-{label}-{version.replace(' ', '.')}", f"creative commons {words}|cc {label.replace('-', ' ')}",
             f"(?: international| unported| generic)?(?: license)? {version}")
     for label, names, versions in VERSIONED:
         for version in reversed(versions):
             add(f"{label}-{version.replace(' ', '.')}", names, f" (?:version |v)?{version}")
+            if label != "python":  # "Python 2.0" alone is no licence
+                add(f"{label}-{version.replace(' ', '.')}", label, f" ?v?{version.replace(' 0', '(?: 0)?')}", label)
     for label, names in [*((f"cc-{x}", f"creative commons {w}|cc {x.replace('-', ' ')}") for x, w in reversed(CREATIVE)),
                          *((x[0], x[1]) for x in (*GNU, *VERSIONED)), *SINGLE]:
         add(label, names)
+    for label, name in TAGGED:
+        add(label, TAG + name, keyword="spdx")
     return found
 
 
@@ -146,10 +154,12 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     Letters A-Z are lower-cased; a null text is empty.
     """
     known = rules()
-    hints = "(?i)" + "|".join(KEYWORDS).replace(" ", NO_WORD)
+    hints = "(?i)" + "|".join(KEYWORDS).replace(" ", NO_WORD) + f"|{IDENTIFIER}(?:{NO_WORD})?v?[0-9]"
+    # "GPL-2.0+" means "or later"; as part of the word the sign outlasts normalising.
+    text = F.regexp_replace("text", r"(?i)(g(?:pl|fdl)[ -]?v?[0-9](?:\.[0-9])?)\+", "$1plus")
     counted = stored(docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
                           F.when(F.col("text").rlike(hints), F.concat(
-                              F.lit(" "), F.trim(F.regexp_replace(F.translate("text", UPPER, LOWER), NO_WORD, " ")), F.lit(" "))).alias("words")),
+                              F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), NO_WORD, " ")), F.lit(" "))).alias("words")),
                      "licences")
 
     def phrase_words(words: str) -> Column:

@@ -185,6 +185,20 @@ def test_licenses(spark):
         6: (3, 0, None, None, "", "bsd"), 7: (3, 0, None, None, "", "")}
 
 
+def test_license_identifiers(spark):
+    cases = [
+        ("// SPDX-License-Identifier: MIT", "mit"), ("Apache-2.0", "apache-2.0"), ("MPL-2.0", "mpl-2.0"), ("MPL-1.1", "mpl-1.1"),
+        ("BSD-3-Clause", "bsd-3-clause"), ("0BSD", "0bsd"), ("GPLv3", "gpl-3"), ("GPL-3.0-or-later", "gpl-3-or-later"),
+        ("GPL-2.0+", "gpl-2-or-later"), ("LGPL-2.1-only", "lgpl-2.1-only"), ("AGPLv3", "agpl-3"), ("GFDL-1.3", "gfdl-1.3"),
+        ("EPL-2.0", "epl-2.0"), ("BSL-1.0", "bsl-1.0"), ("CC-BY-SA-4.0", "cc-by-sa-4.0"), ("CC0-1.0", "cc0"),
+        ("SPDX-License-Identifier: (GPL-2.0-only OR Apache-2.0 OR MIT)", "apache-2.0,gpl-2-only,mit"),
+        ("SPDX-License-Identifier: ISC\nint main() at MIT", "isc"), ("Python 2.0, example 2, he studied at MIT", ""),
+    ]
+    found = license_rules.detect_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string"))
+    labels = {r.doc_id: r.labels for r in found.collect()}
+    assert [(t, labels[i]) for i, (t, _) in enumerate(cases)] == cases
+
+
 def test_pipeline_stages(spark, docs, empty):
     for table in (docs, empty):
         current = table
