@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +38,9 @@ KEYWORDS = ("licen", "gpl", "cc by", "commons", "cc0", "bsd", "unencumbered", "h
 # Identifiers such as MPL-2.0 also stand alone; all but two end in one of these pairs of letters before their version.
 IDENTIFIER = "(?:apache|artistic|[dfps]l)"
 
-# Words around keywords: no pattern reaches further, so all else can be left out.
-REACH = 20
-_KEY = "[^ ]*(?:" + "|".join(KEYWORDS).replace("cc by", "cc(?= by )") + f"|{IDENTIFIER}(?= ?v?[0-9]))[^ ]*"
-CONTEXT = f"(?: [^ ]+){{0,{REACH}}}? {_KEY}(?:(?: [^ ]+){{0,{2 * REACH}}}? {_KEY})*(?: [^ ]+){{0,{REACH}}}"
+# Texts are matched in pieces of `CORE` words, each with `MARGIN` words around it:
+# no pattern is longer than the margin, and a piece bounds what one match can cost.
+CORE, MARGIN = 128, 48
 
 # Licence families by name, with the words that texts use for them and their versions.
 GNU = (("agpl", "(?:gnu )?affero general public license|agpl", ("1", "3")),
@@ -64,7 +65,7 @@ VERSIONED = (("apache", "apache(?: software)? license", ("1 0", "1 1", "2 0")),
              ("zpl", "zope public license", ("1 1", "2 0", "2 1")), ("cpl", "common public license", ("1 0",)))
 # Identifiers that are licences only behind "SPDX-License-Identifier:", alone or in an expression.
 TAGGED = (("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("unlicense", "unlicense"), ("wtfpl", "wtfpl"), ("python-2.0", "python 2 0"))
-TAG = "spdx license identifier (?:(?:(?!(?:or|and) )[^ ]+ ){1,6}(?:or|and) )*"
+TAG = "spdx license identifier (?:(?:(?!(?:or|and) )[^ ]+ ){1,6}(?:or|and) ){0,6}"
 SINGLE = (("isc", "isc license"), ("zlib", "zlib license"), ("unlicense", "this is free and unencumbered software"),
           ("wtfpl", "do what the fuck you want to public license"), ("cc0", "cc0|creative commons zero"),
           ("bsd-2-clause", "(?:2|two) clause bsd|bsd 2 clause|simplified bsd license"),
@@ -155,44 +156,56 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     """
     known = rules()
     hints = "(?i)" + "|".join(KEYWORDS).replace(" ", NO_WORD) + f"|{IDENTIFIER}(?:{NO_WORD})?v?[0-9]"
-    # "GPL-2.0+" means "or later"; as part of the word the sign outlasts normalising.
-    text = F.regexp_replace("text", r"(?i)(g(?:pl|fdl)[ -]?v?[0-9](?:\.[0-9])?)\+", "$1plus")
+    # "GPL-2.0+" means "or later"; as part of its word the sign outlasts normalising.
+    text = F.regexp_replace("text", r"(?i)(g(?:pl|fdl)[ -]?v?[0-9](?:\.[0-9])?)\+", "$1plus ")
     counted = stored(docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"),
                           F.when(F.col("text").rlike(hints), F.concat(
                               F.lit(" "), F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), NO_WORD, " ")), F.lit(" "))).alias("words")),
                      "licences")
 
-    def phrase_words(words: str) -> Column:
-        """Word numbers at which the phrase starts: one space before each word."""
-        before = F.split("words", f" (?={words} )", -1)
-        ahead = F.transform(before, lambda part: F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit(""))))
-        return F.transform(F.sequence(F.lit(1), F.size(before) - 1), lambda i: F.aggregate(
-            F.slice(ahead, 1, i), F.lit(0), lambda a, b: a + b) + i - 1)
+    def spaces(words: Column) -> Column:
+        return F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit("")))
 
-    found = counted
-    for i, (words, _) in enumerate(PHRASES):
-        found = found.withColumn(f"at{i}", F.when(F.contains("words", F.lit(f" {words} ")), phrase_words(words))
-                                 .otherwise(F.array().cast("array<int>")))
-    starts = F.concat(*(F.col(f"at{i}") for i in range(len(PHRASES))))
-    base = F.array_compact(F.array(*(F.when(F.size(f"at{i}") > 0, F.lit(label)) for i, (_, label) in enumerate(PHRASES))))
+    def phrase_places(words: str) -> Column:
+        """How often the phrase stands in the text, and its first and last word number."""
+        return F.when(F.contains("words", F.lit(f" {words} ")), _let(F.split("words", f" (?={words} )", -1), lambda parts: F.struct(
+            (F.size(parts) - 1).alias("n"), spaces(parts[0]).alias("first"),
+            (spaces(F.col("words")) - 1 - spaces(F.element_at(parts, -1))).alias("last"))))
+
+    places = [F.col(f"at{i}") for i in range(len(PHRASES))]
+    found = counted.select("*", *(phrase_places(words).alias(f"at{i}") for i, (words, _) in enumerate(PHRASES)))
+    base = F.array_compact(F.array(*(F.when(at.isNotNull(), F.lit(label)) for at, (_, label) in zip(places, PHRASES, strict=True))))
+    n_base = reduce(add, (F.coalesce(at.n, F.lit(0)) for at in places))
 
     table = F.array(*(F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
                                F.lit(r.priority).alias("priority")) for r in known))
 
-    def labels_in(context: Column) -> Column:
-        wanted = F.filter(table, lambda r: F.contains(context, r.keyword))
-        spans = F.flatten(F.transform(wanted, lambda r: F.transform(_places(context, r.pattern), lambda s: F.struct(
+    def labels_in(piece: Column) -> Column:
+        """Labels of the finds that begin in the piece's core, without those inside the find of a better rule."""
+        wanted = F.filter(table, lambda r: F.contains(piece.text, r.keyword))
+        spans = F.flatten(F.transform(wanted, lambda r: F.transform(_places(piece.text, r.pattern), lambda s: F.struct(
             r.label.alias("label"), r.priority.alias("priority"), s.start.alias("start"), s.end.alias("end")))))
-        return _let(spans, lambda found: F.transform(F.filter(found, lambda s: ~F.exists(found, lambda o: (
-            (o.priority < s.priority) & (o.start <= s.start) & (s.end <= o.end)))), lambda s: s.label))
-
-    contexts = F.regexp_extract_all("words", F.lit(CONTEXT), F.lit(0))
-    left = F.flatten(F.transform(contexts, lambda c: labels_in(F.concat(c, F.lit(" ")))))
+        return _let(spans, lambda found: F.transform(F.filter(found, lambda s: (
+            (s.start >= piece.start) & (s.start < piece.end) & ~F.exists(found, lambda o: (
+                (o.priority < s.priority) & (o.start <= s.start) & (s.end <= o.end))))), lambda s: s.label))
+
+    def pieces(words: Column) -> Column:
+        """Pieces with a keyword: text, and where in it the core starts and ends."""
+        def piece(i: Column) -> Column:
+            low = F.greatest(i - MARGIN, F.lit(0))
+
+            def until(word: Column) -> Column:
+                return F.concat(F.lit(" "), F.array_join(F.slice(words, low + 1, word - low), " "))
+            return F.struct(F.concat(until(i + CORE + MARGIN), F.lit(" ")).alias("text"),
+                            F.when(i > low, F.length(until(i))).otherwise(0).alias("start"), F.length(until(i + CORE)).alias("end"))
+        return F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(CORE)), piece), lambda p: p.text.rlike(hints))
+
+    left = _let(F.split(F.btrim("words"), " "), lambda words: F.flatten(F.transform(pieces(words), labels_in)))
     found = (found.withColumn("own", F.when(F.col("words").isNotNull(), left).otherwise(F.array().cast("array<string>")))
-             .withColumn("base", F.array_sort(F.array_distinct(base))).withColumn("places", starts))
+             .withColumn("base", F.array_sort(F.array_distinct(base))).withColumn("n_base", n_base.cast("bigint")))
     labels = F.array_sort(F.array_distinct(F.concat("base", "own")))
-    evidence = F.size("places") + F.size("own")
-    return found.select("doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
-                        F.array_min("places").cast("bigint").alias("first_word"), F.array_max("places").cast("bigint").alias("last_word"),
+    evidence = F.col("n_base") + F.size("own")
+    return found.select("doc_id", "n_words", "n_base", F.array_min(F.array(*(at.first for at in places))).cast("bigint").alias("first_word"),
+                        F.array_max(F.array(*(at.last for at in places))).cast("bigint").alias("last_word"),
                         F.concat_ws(",", "base").alias("base_labels"), F.concat_ws(",", labels).alias("labels"),
                         (evidence / (evidence + 1.0)).alias("score"))

@@ -3,11 +3,15 @@
 The Jaccard distance is a metric.  Pivots split the sets into Voronoi
 regions; the triangle inequality tells which sets near a border must also be
 looked at from the other side; regions are joined in the same way until they
-are small or hang together.
+are small or hang together.  Where pivots do not separate the sets, as when all
+are equally far apart, only sets that share one of their rarest elements are
+compared.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 SMALL = 48
@@ -33,6 +37,13 @@ class MetricJoin:
         frequency = np.bincount(self.elements, minlength=len(distinct))
         total = np.concatenate([[0], np.cumsum(frequency[self.elements])])
         self.central = (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(sizes, 1)
+        owner = np.repeat(np.arange(len(sizes)), np.diff(offsets))
+        self.rare_first = self.elements[np.lexsort((self.elements, frequency[self.elements], owner))]
+        # Of two similar sets, one of the first `asked` elements of the larger is
+        # among the first `told` of the smaller.  Elements of one set only come first.
+        unique = sizes - np.diff(offsets)
+        self.asked = np.maximum(0, sizes + -percent * sizes // 100 + 1 - unique)
+        self.told = np.maximum(0, sizes + -2 * percent * sizes // (100 + percent) + 1 - unique)
 
     def compare(self, pivot: int, others: np.ndarray) -> np.ndarray:
         """Distances from `pivot` to `others`; sets within reach are linked."""
@@ -51,21 +62,49 @@ class MetricJoin:
                 self.label[self.label == self.label[other]] = self.label[pivot]
         return 1 - common / union
 
+    def first_elements(self, members: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rarest elements of each member and whose they are."""
+        n = counts[members]
+        at = np.arange(n.sum()) + np.repeat(self.offsets[members] - (np.cumsum(n) - n), n)
+        return self.rare_first[at], np.repeat(members, n)
+
     def sweep(self, members: np.ndarray) -> None:
-        """Compare what is not yet in one component, the most central first."""
-        for pivot in members[np.argsort(-self.central[members], kind="stable")]:
-            others = members[self.label[members] != self.label[pivot]]
-            if not len(others):
-                return
-            self.compare(pivot, others)
+        """Compare members that share a rare element and are not yet in one component."""
+        asked, asking = self.first_elements(members, self.asked)
+        told, telling = self.first_elements(members, self.told)
+        order = np.argsort(told, kind="stable")
+        told, telling = told[order], telling[order]
+        low, high = np.searchsorted(told, asked), np.searchsorted(told, asked, "right")
+        # Where an element's sets all share a component there is nothing to find.
+        change = np.concatenate([[0], np.cumsum(self.label[telling][1:] != self.label[telling][:-1]), [0]])
+        mixed = high > low
+        mixed[mixed] = ((change[high[mixed] - 1] != change[low[mixed]])
+                        | (self.label[telling[low[mixed]]] != self.label[asking[mixed]]))
+        low, high, asking = low[mixed], high[mixed], asking[mixed]
+        starts = np.flatnonzero(np.diff(asking, prepend=-1))
+        for start, stop in pairwise([*starts, len(asking)]):
+            pivot = asking[start]
+            others = np.unique(np.concatenate([telling[a:b] for a, b in zip(low[start:stop], high[start:stop], strict=True)]))
+            others = others[self.label[others] != self.label[pivot]]
+            if len(others):
+                self.compare(pivot, others)
 
     def join(self, members: np.ndarray) -> None:
         """Find links until all linked members share a component."""
-        if (self.label[members] == self.label[members[:1]]).all():
-            return
-        if len(members) <= SMALL:
-            self.sweep(members)
-            return
+        waiting = [members]
+        while waiting:
+            members = waiting.pop()
+            if (self.label[members] == self.label[members[:1]]).all():
+                continue
+            regions = self.regions(members) if len(members) > SMALL else [members]
+            if max(map(len, regions)) > len(members) / 2:
+                self.sweep(members)
+            else:
+                waiting += regions
+
+    def regions(self, members: np.ndarray) -> list[np.ndarray]:
+        """Link the pivots, and split the other members into Voronoi regions
+        with all that may be similar to a set in them."""
         pivot, distances, pivots = members[np.argmax(self.central[members])], [], []
         for _ in range(PIVOTS):
             pivots.append(pivot)
@@ -75,14 +114,10 @@ class MetricJoin:
         members, distance = members[rest], distance[rest]
         home = distance.argmin(1)
         nearest = distance.min(1)
-        regions = []
+        found = []
         for j in range(PIVOTS):
             if (home == j).any():
                 radius = distance[home == j, j].max()
                 window = np.minimum(nearest + 2 * self.reach, radius + self.reach) + ROUNDING
-                regions.append(members[distance[:, j] <= window])
-        if sum(map(len, regions)) > 2 * len(members):
-            self.sweep(members)
-            return
-        for region in regions:
-            self.join(region)
+                found.append(members[distance[:, j] <= window])
+        return found

@@ -109,7 +109,7 @@ def _digits(text: str) -> str:
 
 def _valid(kind: str, text: str) -> bool:
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in text.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (x.lstrip("0") for x in text.split(".")))
     digits = _digits(text)
     return 9 <= len(digits) <= 15 if kind == "phone" else 12 <= len(digits) <= 19 and _luhn(digits)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from patrolstar.llm import (
     byte_pairs,
+    common_lines,
     license_rules,
     neighbour_graph,
     personal_data,
@@ -16,6 +17,7 @@ from patrolstar.llm import (
     similar_documents,
     source_mix,
     text_quality,
+    token_alignment,
     token_files,
 )
 from patrolstar.llm.storage import new_folder, stored
@@ -108,3 +110,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", *map(count, secrets_scan.KINDS[:3]), F.sha2(_listed(plain), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"))
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document stand in five or more documents and go,
+    and the digest of what is left."""
+    found = common_lines.remove_common_lines(_documents(spark, folder), min_chars=40, min_docs=5)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    found = token_alignment.align_tokens(_documents(spark, folder), byte_pairs.read_definition(), token_alignment.read_model(), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

@@ -105,7 +105,8 @@ def links_within(groups: DataFrame, percent: int, block_shingles: int) -> DataFr
     paired = (groups.join(sizes, "root").withColumn("own", own)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("root", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"),
-                      "doc_id", "n_shingles", "shared"))
+                      "doc_id", "n_shingles", "shared")
+              .repartition("root", "p", "q"))  # else all blocks of a group stay where the group was joined
 
     def join(table: pa.Table) -> pa.Table:
         ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()

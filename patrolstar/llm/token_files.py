@@ -64,6 +64,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.characters = {byte: character for character, byte in byte_characters().items()}
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.memory = WordMemory(self.encode_words)
 
     def encode_words(self, words: list[str]) -> list[Sequence[int]]:
@@ -91,6 +92,7 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         for part in text_slices(texts, SLICE_BYTES):
+            written = part.data
             part.lower_case()
             part.split()
             data = part.data
@@ -99,7 +101,16 @@ class WordEncoder:
             starts, ends = np.sort(np.concatenate([part.starts, stops])), np.sort(np.concatenate([part.ends, stops]))
             ids, begins = self.memory.look_up(data, starts, ends)
             bounds = begins[np.searchsorted(starts, part.offsets)]
-            yield from (ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True))
+            raw = data.tobytes()
+            special = any(token in raw for token in self.special)
+            for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+                low, high = part.offsets[i], part.offsets[i + 1]
+                if special and any(raw.find(token, low, high) >= 0 for token in self.special):
+                    # Special tokens count as written, before letters are lower-cased.
+                    text = written[low:high].tobytes().decode()
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield ids[a:b]
 
 
 @cache

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 2 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -23,6 +24,9 @@ WHITE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+# Power sums over longer spans than this can cancel out, however the base is chosen.
+LONGEST_SUMMED = 256
+
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -58,7 +62,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         a, b = starts[i:j] - low, ends[i:j] - low
         out[i:j] = (sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64)
         i = j
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts > LONGEST_SUMMED).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(data[starts[i]:ends[i]].tobytes())
+    return out
 
 
 class TextSlice:

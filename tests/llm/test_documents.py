@@ -7,11 +7,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from patrolstar.llm import license_rules, personal_data, repeated_passages, secrets_scan, source_mix, text_quality
+from patrolstar.llm.metric_join import MetricJoin
 from patrolstar.llm.similar_documents import similar_documents
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, chunk int, keys string, size string"
@@ -71,6 +73,39 @@ def test_similar_documents(docs, rows, block):
     assert Counter(map(tuple, found)) == expected
 
 
+def test_templated_documents(spark):
+    """Many documents that are all equally far apart, and some copies among them."""
+    draw = random.Random(4)
+    template = [f"t{i}" for i in range(79)]
+    texts = [" ".join(template + [f"w{draw.randrange(1 << 30)}" for _ in range(25)]) for _ in range(7_000)]
+    copies = {7_000 + i: i * 40 for i in range(100)}
+    table = [*enumerate(texts), *((i, f"{texts[j]} end") for i, j in copies.items())]
+    found = similar_documents(spark.createDataFrame(table, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found if r.component_id != r.doc_id} == copies
+
+
+@pytest.mark.parametrize("changes", [4, 12, 30])
+def test_large_groups_match_brute_force(changes):
+    """Sets around a few centres, joined by pivots and regions."""
+    draw = np.random.default_rng(changes)
+    sets = []
+    for _ in range(12):
+        centre = draw.integers(0, 3_000, 100)
+        for _ in range(60):
+            one = centre.copy()
+            one[draw.integers(0, 100, draw.integers(0, changes))] = draw.integers(0, 3_000)
+            sets.append(np.unique(np.append(one, draw.integers(0, 40))))
+    join = MetricJoin(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.array([*map(len, sets)]), 75)
+    join.join(np.arange(len(sets)))
+    as_sets, root = [*map(set, sets)], list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            both = len(as_sets[a] & as_sets[b])
+            if root[a] != root[b] and 100 * both >= 75 * (len(as_sets[a]) + len(as_sets[b]) - both):
+                root = [root[b] if r == root[a] else r for r in root]
+    assert len(set(zip(join.label.tolist(), root))) == len(set(root)) == len(set(join.label.tolist()))
+
+
 def test_repeated_passages(docs, rows):
     first = {}
     for doc_id, text, *_ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
@@ -130,6 +165,8 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     ("look at the dot there", "look at the dot there"),
     ("a@b.co_x@d.e", "<email><email>"),
     ("9" * 50_000, "9" * 50_000),
+    ("0" * 5_000 + ".1.1.1", "<ip>"),
+    ("1" + "0" * 5_000 + ".1.1.1", "1" + "0" * 5_000 + ".1.1.1"),
     ("", ""),
 ])
 def test_personal_data(text, masked):
@@ -185,6 +222,14 @@ def test_licenses(spark):
         6: (3, 0, None, None, "", "bsd"), 7: (3, 0, None, None, "", "")}
 
 
+def test_licenses_of_long_texts(spark):
+    texts = ["under the MIT license and " * 40_000, "GPL-2.0+under the MIT license", "w " * 120 + "GNU General Public License version 3 or later"]
+    found = license_rules.detect_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: tuple(r)[1:7] for r in found.collect()} == {
+        0: (200_000, 40_000, 0, 199_995, "mit", "mit"), 1: (7, 1, 3, 3, "mit", "gpl-2-or-later,mit"),
+        2: (128, 0, None, None, "", "gpl-3-or-later")}
+
+
 def test_license_identifiers(spark):
     cases = [
         ("// SPDX-License-Identifier: MIT", "mit"), ("Apache-2.0", "apache-2.0"), ("MPL-2.0", "mpl-2.0"), ("MPL-1.1", "mpl-1.1"),

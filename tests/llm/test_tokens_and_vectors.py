@@ -10,7 +10,9 @@ import tokenizers
 
 from patrolstar.llm import byte_pairs, neighbour_graph, token_files
 
-ODD = [" ", "\n", "a  b \n c", "it's 12 o'clock, isn't it.\nYes.", "x" * 3000, "a<|endoftext|>b", "", None, "  é ß 漢字 🙂"]
+# Two words whose hashes agree where only sums of powers are compared.
+TWINS = ["".join("ab"[(bin(i).count("1") + twin) % 2] for i in range(1024)) for twin in (0, 1)]
+ODD = [*TWINS, "a<|ENDOFTEXT|>b", " ", "\n", "a  b \n c", "it's 12 o'clock, isn't it.\nYes.", "x" * 3000, "a<|endoftext|>b", "", None, "  é ß 漢字 🙂"]
 
 
 def odd_texts():
