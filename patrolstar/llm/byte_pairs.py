@@ -168,12 +168,27 @@ def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json")
 def encode_text(text: Column, definition: str) -> Column:
     """Token ids of each whole text; none for an empty or null text."""
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [*tokenizer(definition).encode_all(texts)]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).view(np.int32)))
+        return _id_lists([*tokenizer(definition).encode_all(texts)])
     return F.arrow_udf(encode, "array<int>")(text.cast("string"))
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.uint32), *ids]).view(np.int32)))
+
+
+def encode_and_check(text: Column, definition: str) -> Column:
+    """A struct of `token_ids`, as by `encode_text`, and `decodes_exactly`:
+    whether decoding them gives the text again."""
+    def encode(texts: pa.Array) -> pa.Array:
+        coder, ids, exact = tokenizer(definition), [], []
+        for found, written in zip(coder.encode_all(texts), texts, strict=True):
+            ids.append(found)
+            exact.append(coder.decode(found) == (written.as_buffer().to_pybytes() if written.is_valid else b""))
+        return pa.StructArray.from_arrays([_id_lists(ids), pa.array(exact, pa.bool_())], names=["token_ids", "decodes_exactly"])
+    return F.arrow_udf(encode, "token_ids array<int>, decodes_exactly boolean")(text.cast("string"))
+
+
 def decode_ids(ids: Column, definition: str) -> Column:
     """The text of token ids; bytes that are not UTF-8 become U+FFFD."""
     def decode(lists: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ word is a few numpy operations and memory is bounded by the slice size.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -104,6 +105,15 @@ class TextSlice:
         return span_hashes(self.data, self.starts, self.ends)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.  Worker processes are kept for
+    later tasks, and what they hold counts against their executor's limit."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems only
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a text column into runs of rows of about `max_bytes`; every row is
     whole, and a longer text is a slice of its own."""
@@ -115,6 +125,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES)
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(total, total[row] + max_bytes, "right")) - 1)
         yield TextSlice(row, texts.slice(row, stop - row))
+        release_memory()
         row = stop
 
 
