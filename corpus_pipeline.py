@@ -38,12 +38,10 @@ def mix_sources(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFram
 
 
 def encode_tokens(_spark: SparkSession, docs: DataFrame, _folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
-    definition = byte_pairs.read_definition()
-    coded = docs.select("doc_id", "source", "text", byte_pairs.encode_text(F.col("text"), definition).alias("token_ids"))
-    decoded = byte_pairs.decode_ids(F.col("token_ids"), definition)
-    return coded.select("doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                        (decoded == F.coalesce("text", F.lit(""))).alias("decodes_exactly"))
+    """Token ids of each document, and whether they decode to its text.  A null
+    or empty text has no tokens and decodes exactly."""
+    coded = docs.select("doc_id", "source", byte_pairs.encode_and_check(F.col("text"), byte_pairs.read_definition()).alias("coded"))
+    return coded.select("doc_id", "source", F.size("coded.token_ids").alias("n_tokens"), "coded.*")
 
 
 STAGES = [
