@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from patrolstar.operators import releases
 from patrolstar.plans import analytics, audit, quality, reports, stops
 from patrolstar.plans.clean import CLEAN_CRIME_COLUMNS, CLEAN_STOP_COLUMNS
@@ -23,11 +21,11 @@ from patrolstar.plans.prepare import Prepared
 from patrolstar.plans.marts import publish_marts as write_marts
 from patrolstar.plans.refresh import RefreshStore, refresh_all
 from patrolstar.plans.staging_store import store_staging as append_staging
-from patrolstar.plans.warehouse import Warehouse, code_fingerprint, load_warehouse, open_warehouse
+from patrolstar.plans.warehouse import Warehouse, code_fingerprint, landing_fingerprint, load_warehouse, open_warehouse
 from patrolstar.session import digest, scratch_path
 from patrolstar.schemas import STAR_TABLES
 from patrolstar.sources import staging
-from patrolstar.sources.landing import read_landing
+from patrolstar.sources.landing import Landing, read_landing
 
 
 def _prepared(spark: SparkSession, source_dir: str) -> Prepared:
@@ -257,12 +255,25 @@ def store_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return append_staging(spark, landing, folder)
 
 
-def refresh_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply every delivery, in arrival order, to a new empty store through
-    incremental refreshes; final rows per fact partition."""
+def _refreshed_store(spark: SparkSession, source_dir: str) -> RefreshStore:
+    """The store to which every delivery of the landing zone, as its files are
+    now, was applied in arrival order.  Deliveries applied before change
+    nothing, so jobs share it and a run that was stopped is continued."""
     landing = read_landing(spark, source_dir)
-    store = RefreshStore(spark, _folder(spark, "refresh", landing.source, uuid.uuid4()))
-    return refresh_all(spark, landing, store)
+    store = RefreshStore(spark, _folder(spark, "refresh", landing_fingerprint(spark, source_dir)))
+    refresh_all(spark, landing, store)
+    return store
+
+
+def refresh_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply every delivery, in arrival order, through incremental refreshes;
+    final rows per fact partition."""
+    return _refreshed_store(spark, source_dir).partition_sizes()
+
+
+def partition_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which delivery last rewrote each fact partition of the refreshed store, and when it arrived."""
+    return _refreshed_store(spark, source_dir).partition_history()
 
 
 def surrogate_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,35 +284,39 @@ def surrogate_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_new_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the manifest into a new store; one row per delivery with
+    """Stream newly arrived manifest rows into the store; one row per delivery with
     whether it is the current one of its feed, force and month."""
     from patrolstar.streaming.ingest import ingest_new_deliveries as ingest
     landing = read_landing(spark, source_dir)
-    folder = _folder(spark, "ingest", landing.source, uuid.uuid4())
-    store = RefreshStore(spark, f"{folder}/store")
-    return ingest(spark, landing, store, f"{folder}/checkpoint")
+    folder = _stream_folder(spark, "ingest", landing)
+    return ingest(spark, landing, RefreshStore(spark, f"{folder}/store"), f"{folder}/checkpoint")
 
 
-def _monitor(fn, kind: str, spark: SparkSession, source_dir: str) -> DataFrame:
-    landing = read_landing(spark, source_dir)
-    folder = _folder(spark, kind, landing.source, uuid.uuid4())
-    prepared = _wh(spark, source_dir).prepared
-    return fn(spark, prepared, f"{folder}/out", f"{folder}/checkpoint")
+def _stream_folder(spark: SparkSession, kind: str, landing: Landing) -> str:
+    """Where a stream over a landing zone keeps its progress and results: the
+    same at every call, so a later run goes on where the last one stopped."""
+    return _folder(spark, kind, landing.source, code_fingerprint())
 
 
 def stream_stop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current stops per force and month, from the deliveries as they arrive."""
     from patrolstar.streaming import monitors
-    return _monitor(monitors.stream_stop_counts, "stop_counts", spark, source_dir)
+    landing = read_landing(spark, source_dir)
+    return monitors.stream_stop_counts(spark, landing, _stream_folder(spark, "stop_counts", landing))
 
 
 def stream_reject_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per delivery and reason, from the deliveries as they arrive."""
     from patrolstar.streaming import monitors
-    return _monitor(monitors.stream_reject_monitor, "reject_monitor", spark, source_dir)
+    landing = read_landing(spark, source_dir)
+    return monitors.stream_reject_monitor(spark, landing, _stream_folder(spark, "reject_monitor", landing))
 
 
 def stream_latest_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest outcome per crime ID, from the deliveries as they arrive."""
     from patrolstar.streaming import monitors
-    return _monitor(monitors.stream_latest_outcomes, "latest_outcomes", spark, source_dir)
+    landing = read_landing(spark, source_dir)
+    return monitors.stream_latest_outcomes(spark, landing, _stream_folder(spark, "latest_outcomes", landing))
 
 
 # ------------------------------------------------------------ audits
@@ -345,6 +360,6 @@ def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit",
     "quality", "reports", "stops", "staging", "Prepared", "Warehouse", "open_warehouse", "load_warehouse",
-    "read_landing", "uuid", "write_marts", "RefreshStore", "refresh_all", "append_staging",
+    "read_landing", "landing_fingerprint", "Landing", "write_marts", "RefreshStore", "refresh_all", "append_staging",
     "code_fingerprint", "digest", "scratch_path", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
     "CLEAN_STOP_COLUMNS", "CURRENT_STOP_COLUMNS", "LATEST_CRIME_COLUMNS"}]
