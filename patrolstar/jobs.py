@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstar.operators import releases
-from patrolstar.plans import analytics, audit, quality, reports, stops
+from patrolstar.plans import analytics, audit, forecast, quality, reports, stops
 from patrolstar.plans.clean import CLEAN_CRIME_COLUMNS, CLEAN_STOP_COLUMNS
 from patrolstar.plans.current import CURRENT_STOP_COLUMNS, LATEST_CRIME_COLUMNS
 from patrolstar.plans.prepare import Prepared
@@ -232,6 +232,11 @@ def operation_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
     return stops.operation_effectiveness(wh.current_stops, wh.landing.outcome_rules)
 
 
+def forecast_force_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crimes and stops per force forecast one month ahead, with past forecasts beside the true counts."""
+    return forecast.forecast_force_activity(analytics.force_month_over_month(_wh(spark, source_dir).tables))
+
+
 # ------------------------------------------------------------ stores
 
 def _folder(spark: SparkSession, kind: str, *key: object) -> str:
@@ -358,7 +363,7 @@ def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit",
+    "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit", "forecast",
     "quality", "reports", "stops", "staging", "Prepared", "Warehouse", "open_warehouse", "load_warehouse",
     "read_landing", "landing_fingerprint", "Landing", "write_marts", "RefreshStore", "refresh_all", "append_staging",
     "code_fingerprint", "digest", "scratch_path", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
