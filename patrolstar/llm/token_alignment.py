@@ -13,6 +13,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,13 @@ from pyspark.sql import functions as F
 from patrolstar.llm.byte_pairs import byte_characters, cuts
 from patrolstar.llm.storage import stored
 from patrolstar.llm.word_memory import WordMemory
-from patrolstar.llm.words import TextSlice, text_slices
+from patrolstar.llm.words import TextSlice, release_memory, text_slices
 
 SLICE_BYTES = 1 << 20
 CHUNK_BYTES = 8 << 20
+# The libraries' results take some hundred bytes a word, so few are held at once.
+WORDS_AT_ONCE = 2048
+REMEMBERED_WORDS = 500_000
 LINK_BITS = 32
 ALIGNED = pa.schema([("chunk", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()),
                      ("n_groups", pa.int64()), ("groups", pa.string()), ("links", pa.binary())])
@@ -40,7 +44,7 @@ class Vocabulary:
     def __init__(self, tokens: list[bytes]):
         self.letters, self.sizes = np.frombuffer(b"".join(tokens), np.uint8), np.array([*map(len, tokens)])
         self.places = np.cumsum(self.sizes) - self.sizes
-        self.names = [[f"{i}{sign}" for i in range(len(tokens))] for sign in ",|;"]
+        self.names = np.array([*map(str, range(len(tokens)))], object)
 
     def spell(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
         """The joined bytes of `ids`, whose ends in them are known."""
@@ -70,10 +74,12 @@ class Aligner:
         self.b = Vocabulary([bytes([int(second.id_to_piece(i)[3:-1], 16)]) if second.is_byte(i) else
                              b"" if second.is_control(i) or second.is_unknown(i) else second.id_to_piece(i).replace("▁", " ").encode()
                              for i in range(len(second))])
-        self.memory_a = WordMemory(lambda words: [x.ids for x in first.encode_batch_fast(words, add_special_tokens=False)])
+        self.memory_a = WordMemory(lambda words: [
+            x.ids for some in batched(words, WORDS_AT_ONCE) for x in first.encode_batch_fast(list(some), add_special_tokens=False)], REMEMBERED_WORDS)
         # The model adds a space to all but the empty text.
         space = [second.piece_to_id("▁")]
-        self.memory_b = WordMemory(lambda words: [ids or space for ids in second.encode([w[1:] for w in words], num_threads=1)])
+        self.memory_b = WordMemory(lambda words: [
+            ids or space for some in batched(words, WORDS_AT_ONCE) for ids in second.encode([w[1:] for w in some], num_threads=1)], REMEMBERED_WORDS)
 
     def tokens(self, texts: TextSlice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of each text by both tokenizers; every text begins with a space."""
@@ -85,14 +91,13 @@ class Aligner:
             found.append(np.split(ids.astype(np.int64), begins[np.searchsorted(starts, offsets[1:-1])]))
         return zip(*found, strict=True)
 
-    def align(self, spaced: pa.Array) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+    def align(self, part: TextSlice) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """Per text, each with a space before it: numbers of tokens and groups,
         the groups written out as `a1,a2|b1;a3|b2,b3`, and the linked pairs,
         packed in 64 bits each."""
-        for part in text_slices(spaced, SLICE_BYTES):
-            raw, bounds = part.data.tobytes(), part.offsets.tolist()
-            for x, y, (a, b) in zip(bounds, bounds[1:], self.tokens(part)):
-                yield self.align_one(raw[x:y], a, b)
+        raw, bounds = part.data.tobytes(), part.offsets.tolist()
+        for x, y, (a, b) in zip(bounds, bounds[1:], self.tokens(part)):
+            yield self.align_one(raw[x:y], a, b)
 
     def align_one(self, whole: bytes, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, str, np.ndarray]:
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
@@ -111,16 +116,16 @@ class Aligner:
         # Within a group the tokens of the first side stand before those of the second.
         place_a = np.arange(len(a)) + np.searchsorted(group_b, group_a)
         place_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")
-        names = np.empty(len(order), object)
-        for vocabulary, ids, place, last, sign in ((self.a, a, place_a, last_a, 1), (self.b, b, place_b, last_b, 2)):
-            comma, other = vocabulary.names[0], vocabulary.names[sign]
-            names[place] = [other[i] if end else comma[i] for i, end in zip(ids.tolist(), last.tolist(), strict=True)]
+        names = np.full(2 * len(order), ",", object)
+        names[2 * place_a], names[2 * place_b] = self.a.names[a], self.b.names[b]
+        names[2 * place_a[last_a] + 1], names[2 * place_b[last_b] + 1] = "|", ";"
         return len(a), len(b), int(group[-1]) + 1, "".join(names)[:-1], a[last_a] << LINK_BITS | b[last_b]
 
 
 @cache
 def aligner(definition: str, model: bytes) -> Aligner:
     """One per process, since loading takes a second."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; threads would only hold memory
     return Aligner(definition, model)
 
 
@@ -131,13 +136,14 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each pair is linked in each chunk, as far as a batch holds it."""
+    """How often each pair is linked in each run of rows of one chunk."""
     for batch in batches:
         chunks = batch["chunk"].to_numpy()
         for chunk in np.unique(chunks):
             links = [np.frombuffer(batch["links"][int(i)].as_buffer(), np.int64) for i in np.flatnonzero(chunks == chunk)]
             pairs, n = np.unique(np.concatenate(links), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), chunk)), pa.array(pairs), pa.array(n)], names=["chunk", "pair", "n"])
+        release_memory()
 
 
 def _score(table: pa.Table, counts: pa.Table) -> pa.Table:
@@ -171,21 +177,25 @@ def align_tokens(docs: DataFrame, definition: str, model: bytes, digest: bool =
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, seen = aligner(definition, model), 0
         for batch in batches:
-            rows = []
-            for (n_a, n_b, n_groups, groups, links), size in zip(both.align(batch["text"]), batch["size"].to_pylist(), strict=True):
-                if digest and groups:
-                    groups = hashlib.sha256(groups.encode()).hexdigest()
-                rows.append(((batch["part"][0].as_py() << LINK_BITS) + seen // chunk_bytes, n_a, n_b, n_groups, groups, links.tobytes()))
-                seen += size
-            chunk, *columns = zip(*rows, strict=True) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip([chunk, batch["doc_id"], *columns], ALIGNED.types, strict=True)], schema=ALIGNED)
+            first_chunk = batch["part"][0].as_py() << LINK_BITS if len(batch) else 0
+            for part in text_slices(batch["text"], SLICE_BYTES):
+                columns = [[] for _ in ALIGNED.names[2:]]
+                for n_a, n_b, n_groups, groups, links in both.align(part):
+                    if digest and groups:
+                        groups = hashlib.sha256(groups.encode()).hexdigest()
+                    for column, value in zip(columns, (n_a, n_b, n_groups, groups, links.tobytes()), strict=True):
+                        column.append(value)
+                chunks = first_chunk + (seen + part.offsets[:-1]) // chunk_bytes
+                seen += len(part.data)
+                yield pa.RecordBatch.from_arrays([pa.array(chunks), batch["doc_id"].slice(part.first, part.n), *[
+                    pa.array(x, t) for x, t in zip(columns, ALIGNED.types[2:], strict=True)]], schema=ALIGNED)
 
     spaced = F.concat(F.lit(" "), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    plain = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), spaced.alias("text"), F.octet_length(spaced).alias("size"),
+    plain = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), spaced.alias("text"),
                         F.spark_partition_id().cast("bigint").alias("part"))
     aligned = stored(plain.mapInArrow(align, "chunk bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"), "aligned")
-    in_chunks = stored(aligned.select("chunk", "links").mapInArrow(_counted, "chunk bigint, pair bigint, n bigint")
-                       .groupBy("chunk", "pair").agg(F.sum("n").alias("n")), "linked")
+    # A chunk cut between tasks has some pairs twice, which changes neither sums nor look-ups.
+    in_chunks = stored(aligned.select("chunk", "links").mapInArrow(_counted, "chunk bigint, pair bigint, n bigint"), "linked")
     counts = in_chunks.groupBy("pair").agg(F.sum("n").alias("n"))
     same_b = Window.partitionBy(F.col("pair").bitwiseAND((1 << LINK_BITS) - 1))
     counts = stored(counts.select("pair", "n", (F.col("n") == F.max("n").over(same_b)).alias("best")), "pair-counts")

@@ -17,11 +17,11 @@ class WordMemory:
     """Looks up whole arrays of words; only new ones are encoded.
 
     About 40 bytes are kept per word, and everything is forgotten beyond
-    `REMEMBERED_WORDS`, so memory stays bounded and nothing but time is lost.
+    `most` words, so memory stays bounded and nothing but time is lost.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most: int = REMEMBERED_WORDS):
+        self.encode, self.most = encode, most
         self.forget()
 
     def forget(self) -> None:
@@ -42,7 +42,7 @@ class WordMemory:
         """Ids of all byte spans in a row, and where each span's ids begin,
         with the total at the end."""
         distinct, first, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.hashes) > REMEMBERED_WORDS:
+        if len(self.hashes) > self.most:
             self.forget()
         new = np.flatnonzero(np.searchsorted(self.hashes, distinct, "right") == np.searchsorted(self.hashes, distinct))
         raw, words = data.tobytes(), first[new]
