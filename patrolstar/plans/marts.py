@@ -8,10 +8,12 @@ read a few hundred rows instead of scanning the facts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patrolstar.plans import analytics, reports
+from patrolstar.session import run_together
 
 MARTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "stops_by_ethnicity": reports.stops_by_ethnicity,
@@ -30,11 +32,14 @@ MARTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
 def publish_marts(spark: SparkSession, star: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write every mart under `folder`, register each as a view, and return
     (mart_name, row_count) per mart."""
-    counts = []
-    for name, build in MARTS.items():
+    def write(name: str) -> DataFrame:
         path = f"{folder}/{name}"
-        build(star).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+        plan = MARTS[name](star)
+        plan.write.mode("overwrite").parquet(path)
+        return spark.read.schema(plan.schema).parquet(path)
+
+    marts = run_together({name: partial(write, name) for name in MARTS})
+    for name, stored in marts.items():
         stored.createOrReplaceTempView(name)
-        counts.append((name, stored.count()))
-    return spark.createDataFrame(counts, "mart_name string, row_count bigint")
+    counts = run_together({name: stored.count for name, stored in marts.items()})
+    return spark.createDataFrame(list(counts.items()), "mart_name string, row_count bigint")

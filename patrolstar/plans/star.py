@@ -8,6 +8,8 @@ exception: four NULL person fields give a NULL key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -206,21 +208,30 @@ def fact_stop_search(stops: DataFrame, areas: DataFrame, dims: dict[str, DataFra
         "search_outcome_key", "search_detail_key", "stop_count", "is_linked_to_object")
 
 
-def build_dimensions(latest_crimes: DataFrame, stops: DataFrame, areas: DataFrame,
-                     outcome_rules: DataFrame,
-                     existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """The eight dimensions; with `existing`, old members keep their keys."""
+def dimension_builders(latest_crimes: DataFrame, stops: DataFrame, areas: DataFrame,
+                       outcome_rules: DataFrame, existing: dict[str, DataFrame] | None = None,
+                       ) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the eight dimensions, independently of the others;
+    with `existing`, old members keep their keys."""
     def ex(name: str) -> DataFrame | None:
         return _existing(existing, name)
 
     return {
-        "dim_date": dim_date(latest_crimes, stops),
-        "dim_location": dim_location(latest_crimes, stops, areas, ex("dim_location")),
-        "dim_police_force": dim_police_force(latest_crimes, stops, ex("dim_police_force")),
-        "dim_crime_type": dim_crime_type(latest_crimes, ex("dim_crime_type")),
-        "dim_crime_outcome": dim_crime_outcome(latest_crimes, outcome_rules,
-                                               ex("dim_crime_outcome")),
-        "dim_search_outcome": dim_search_outcome(stops, outcome_rules, ex("dim_search_outcome")),
-        "dim_demographics": dim_demographics(stops, ex("dim_demographics")),
-        "dim_search_detail": dim_search_detail(stops, ex("dim_search_detail")),
+        "dim_date": lambda: dim_date(latest_crimes, stops),
+        "dim_location": lambda: dim_location(latest_crimes, stops, areas, ex("dim_location")),
+        "dim_police_force": lambda: dim_police_force(latest_crimes, stops, ex("dim_police_force")),
+        "dim_crime_type": lambda: dim_crime_type(latest_crimes, ex("dim_crime_type")),
+        "dim_crime_outcome": lambda: dim_crime_outcome(latest_crimes, outcome_rules,
+                                                       ex("dim_crime_outcome")),
+        "dim_search_outcome": lambda: dim_search_outcome(stops, outcome_rules, ex("dim_search_outcome")),
+        "dim_demographics": lambda: dim_demographics(stops, ex("dim_demographics")),
+        "dim_search_detail": lambda: dim_search_detail(stops, ex("dim_search_detail")),
     }
+
+
+def build_dimensions(latest_crimes: DataFrame, stops: DataFrame, areas: DataFrame,
+                     outcome_rules: DataFrame,
+                     existing: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The eight dimensions, one after the other."""
+    builders = dimension_builders(latest_crimes, stops, areas, outcome_rules, existing)
+    return {name: build() for name, build in builders.items()}

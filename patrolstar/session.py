@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings the library relies on: local wall-clock text is parsed without
 # conversion, so the session zone only matters for `arrived_at`; UTC keeps
 # the manifest timestamps as delivered.
@@ -65,6 +70,17 @@ def scratch_path(spark: SparkSession, *parts: str) -> str | None:
     return "/".join([base, "patrolstar", *parts])
 
 
+def run_together(jobs: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Submit independent Spark jobs at the same time and return their results.
+
+    Small jobs wait mostly for scheduling, so together they take about as long
+    as the slowest.  All have ended when this returns or raises.
+    """
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        running = {name: pool.submit(job) for name, job in jobs.items()}
+    return {name: job.result() for name, job in running.items()}
+
+
 def digest(*values: object) -> str:
     """Short stable digest used to name derived stores."""
     text = "\x1f".join("" if v is None else str(v) for v in values)
