@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patrolstar.operators import releases
-from patrolstar.plans import analytics, audit, forecast, quality, reports, stops
+from patrolstar.plans import analytics, audit, forecast, outcome_history, quality, reports, resolution, search_effects, stops
 from patrolstar.plans.clean import CLEAN_CRIME_COLUMNS, CLEAN_STOP_COLUMNS
 from patrolstar.plans.current import CURRENT_STOP_COLUMNS, LATEST_CRIME_COLUMNS
 from patrolstar.plans.prepare import Prepared
@@ -237,6 +237,18 @@ def forecast_force_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_force_activity(analytics.force_month_over_month(_wh(spark, source_dir).tables))
 
 
+def crimes_around_searches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extra crimes per extra search in an area, from six months before to six months after."""
+    return search_effects.crimes_around_searches(analytics.area_month_panel(_wh(spark, source_dir).tables))
+
+
+def time_to_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated share of crimes resolved within how many months, per crime type."""
+    p = _wh(spark, source_dir).prepared
+    listed = outcome_history.listed_crimes(outcome_history.crime_snapshots(p.landing.deliveries), p.clean_crime)
+    return resolution.time_to_resolution(listed, p.landing.outcome_rules)
+
+
 # ------------------------------------------------------------ stores
 
 def _folder(spark: SparkSession, kind: str, *key: object) -> str:
@@ -281,6 +293,14 @@ def partition_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _refreshed_store(spark, source_dir).partition_history()
 
 
+def crime_outcome_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every crime's outcomes over all releases, with the releases between which each was
+    valid.  The stored history is extended with the releases that it lacks."""
+    p = _wh(spark, source_dir).prepared
+    folder = _folder(spark, "outcome_history", p.landing.source, code_fingerprint())
+    return outcome_history.extend_outcome_history(spark, p.landing.deliveries, p.clean_crime, folder)
+
+
 def surrogate_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dimension keys as loads in arrival order assign them."""
     from patrolstar.plans.key_history import surrogate_key_history as history
@@ -364,7 +384,7 @@ def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit", "forecast",
-    "quality", "reports", "stops", "staging", "Prepared", "Warehouse", "open_warehouse", "load_warehouse",
+    "outcome_history", "quality", "reports", "resolution", "search_effects", "stops", "staging", "Prepared", "Warehouse", "open_warehouse", "load_warehouse",
     "read_landing", "landing_fingerprint", "Landing", "write_marts", "RefreshStore", "refresh_all", "append_staging",
     "code_fingerprint", "digest", "scratch_path", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
     "CLEAN_STOP_COLUMNS", "CURRENT_STOP_COLUMNS", "LATEST_CRIME_COLUMNS"}]
