@@ -21,6 +21,7 @@ from patrolstar.plans.prepare import Prepared
 from patrolstar.plans.marts import publish_marts as write_marts
 from patrolstar.plans.refresh import RefreshStore, refresh_all
 from patrolstar.plans.staging_store import store_staging as append_staging
+from patrolstar.plans.update_cycle import monthly_update_cycle as run_cycle
 from patrolstar.plans.warehouse import Warehouse, code_fingerprint, landing_fingerprint, load_warehouse, open_warehouse
 from patrolstar.session import digest, scratch_path
 from patrolstar.schemas import STAR_TABLES
@@ -288,6 +289,14 @@ def refresh_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return _refreshed_store(spark, source_dir).partition_sizes()
 
 
+def monthly_update_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply each month's arrivals to a stored warehouse and republish the dashboard marts
+    from it; the figures published each month."""
+    landing = read_landing(spark, source_dir)
+    store = RefreshStore(spark, _folder(spark, "monthly", landing_fingerprint(spark, source_dir)))
+    return run_cycle(spark, landing, store)
+
+
 def partition_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which delivery last rewrote each fact partition of the refreshed store, and when it arrived."""
     return _refreshed_store(spark, source_dir).partition_history()
@@ -385,6 +394,6 @@ def area_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "releases", "analytics", "audit", "forecast",
     "outcome_history", "quality", "reports", "resolution", "search_effects", "stops", "staging", "Prepared", "Warehouse", "open_warehouse", "load_warehouse",
-    "read_landing", "landing_fingerprint", "Landing", "write_marts", "RefreshStore", "refresh_all", "append_staging",
+    "read_landing", "landing_fingerprint", "Landing", "write_marts", "RefreshStore", "refresh_all", "run_cycle", "append_staging",
     "code_fingerprint", "digest", "scratch_path", "STAR_TABLES", "CLEAN_CRIME_COLUMNS",
     "CLEAN_STOP_COLUMNS", "CURRENT_STOP_COLUMNS", "LATEST_CRIME_COLUMNS"}]
