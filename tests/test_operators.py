@@ -163,3 +163,22 @@ def test_dense_number_distributed_path(spark, monkeypatch):
     expect = sorted(((r[1] is not None, r[1] or "", r[0]) for r in df.collect()))
     assert [(r.b is not None, r.b or "", r.a) for r in sorted(got, key=lambda r: r.k)] == expect
     assert sorted(r.k for r in got) == list(range(1, 3001))
+
+
+def test_rows_alone_with_their_key_stay_in_place(spark):
+    """Rows without a copy are numbered and kept without being moved; those with a copy are all set apart."""
+    from patrolstar.operators.repeats import split_repeated
+    rows = [(f"k{i}", i) for i in range(2000)] + [("k7", -1), (None, -2), (None, -3)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    alone, shared = split_repeated(df, "k")
+    assert Counter(tuple(r) for r in alone.unionByName(shared).collect()) == Counter(rows)
+    assert {("k7", 7), ("k7", -1), (None, -2), (None, -3)} <= {tuple(r) for r in shared.collect()}
+    assert shared.count() < 20
+    assert "Exchange hashpartitioning" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_text_is_restored(spark):
+    from patrolstar.functions.hashing import pack_hex, unpack_hex
+    texts = ["0af3-12", "0AF3-1", "abc", "", None, "zz", "00" * 32, "é0a"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.t for r in unpack_hex(pack_hex(df, "t"), "t").orderBy("i").collect()] == texts
