@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
-from patrolstar.llm import byte_pairs, common_lines, conversation_trie, token_alignment
+from patrolstar.llm import byte_pairs, common_lines, conversation_trie, token_alignment, words
 from patrolstar.llm.tree_totals import subtree_totals
 
 DOCS = "doc_id bigint, text string, id string, key int, line string, chunk int, part int, dropped string, kept string"
@@ -146,3 +147,16 @@ def test_empty_tables(spark):
     assert common_lines.remove_common_lines(empty).count() == 0
     assert token_alignment.align_tokens(empty, byte_pairs.read_definition(), token_alignment.read_model()).count() == 0
     assert conversation_trie.prefix_trie(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_hashing_words_takes_little_memory():
+    data = np.frombuffer(b"seven42 " * (1 << 18), np.uint8)
+    starts = np.arange(0, len(data), 8)
+    tracemalloc.start()
+    try:
+        hashes = words.span_hashes(data, starts, starts + 7)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 6 * len(data)
+    assert set(hashes.tolist()) == set(words.span_hashes(data[:7], np.array([0]), np.array([7])).tolist())
