@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patrolstar.operators.keys import assign_keys, dense_number
 from patrolstar.operators.nearest import (
-    EARTH_RADIUS_M, _column_counts, _columns_of, _row, grid_for, nearest_within,
+    EARTH_RADIUS_M, _column_counts, _columns_of, _halvings, _points_by_cell, _row, grid_for, nearest_within,
 )
 from patrolstar.operators.numbering import number_copies
 from patrolstar.operators.releases import current_deliveries, late_delivery_report
@@ -90,6 +90,23 @@ def test_nearest_matches_brute_force(spark):
     assert got[(d6(-16.5), d6(-179.9999))] == ("W1", "West")
 
 
+def test_queries_meet_few_points_in_crowded_places(spark):
+    rnd = random.Random(11)
+    # 3,000 points within some 250 metres, and one area listed twice at a place.
+    points = [(f"X{i % 90:02d}", "Area", d6(51.5 + rnd.uniform(0, 0.002)), d6(rnd.uniform(0, 0.003))) for i in range(3000)]
+    points += [("A0", "First", *points[0][2:]), ("X99", "Last", *points[0][2:])]
+    queries = [(d6(51.5 + rnd.uniform(-0.003, 0.005)), d6(rnd.uniform(-0.004, 0.007))) for _ in range(200)] + [points[0][2:]]
+    pdf = spark.createDataFrame(points, "lsoa_code string, lsoa_name string, "
+                                        "latitude decimal(9,6), longitude decimal(9,6)")
+    qdf = spark.createDataFrame(queries, "latitude decimal(9,6), longitude decimal(9,6)")
+    got = {(r.latitude, r.longitude): (r.lsoa_code, r.lsoa_name) for r in nearest_within(qdf, pdf, 250.0).collect()}
+    assert got == brute_nearest(set(queries), points, 250.0)
+    places = pdf.withColumnsRenamed({"latitude": "p_lat", "longitude": "p_lon"})
+    halvings, _ = _halvings(places, 250.0)
+    near = _points_by_cell(places, 250.0 / 2 ** halvings)
+    assert near.agg(F.max(F.size("near"))).first()[0] < 60
+
+
 def test_grid_cells_are_wide_enough():
     for lat in [0.0, 51.5, 70.0, 89.9]:
         height, cols = grid_for(250.0, lat)
